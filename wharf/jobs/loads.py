@@ -93,7 +93,7 @@ _TYPE_SQL = {"bigint": _bigint_sql, "double": _double_sql, "timestamp_ntz": _tim
 
 
 def parsed_trip_lines_sql(source: str = "trip_landing_lines", file_col: str = "file_name") -> str:
-    """DuckDB SQL giving file_name, line_no, ok and the 16 typed trip columns per line."""
+    """DuckDB SQL giving file_name, line_no, staged_at, ok and the 16 typed trip columns per line."""
     typed = []
     checks = []
     for i, f in enumerate(TRIP_SCHEMA.fields, start=1):
@@ -102,8 +102,8 @@ def parsed_trip_lines_sql(source: str = "trip_landing_lines", file_col: str = "f
         typed.append(f"{conv} AS {f.name}")
         checks.append(f"({value} IS NULL OR ({conv}) IS NOT NULL)")
     return f"""
-SELECT file_name, line_no, (len(v) = 16 AND {' AND '.join(checks)}) AS ok, {', '.join(typed)}
-FROM (SELECT {file_col} AS file_name, line_no, {_csv_fields_sql('line')} AS v FROM {source})
+SELECT file_name, line_no, staged_at, (len(v) = 16 AND {' AND '.join(checks)}) AS ok, {', '.join(typed)}
+FROM (SELECT {file_col} AS file_name, line_no, staged_at, {_csv_fields_sql('line')} AS v FROM {source})
 """
 
 

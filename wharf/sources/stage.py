@@ -68,24 +68,35 @@ def stage_from_files(
     NULL and that step is skipped.
     """
     root_uri = qualified_root(spark, root)
-    raw = (
-        spark.read.format("text")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-        )
-        .withColumn("file_name", relative_path(F.col("_path"), root_uri))
-    )
+    raw = scan_columns(spark.read.format("text").option("recursiveFileLookup", "true").load(root), root_uri)
     if pattern is not None:
         raw = raw.where(F.col("file_name").rlike(_anchored(pattern)))
-    staged = F.col("_mtime").cast("timestamp_ntz").alias("staged_at")
     if not numbered:
+        staged = utc_wall_clock(F.col("_mtime")).alias("staged_at")
         return raw.select("file_name", F.lit(None).cast("bigint").alias("line_no"), "line", staged)
-    return number_lines(raw).select("file_name", "line_no", "line", staged)
+    return as_stage(raw)
+
+
+def utc_wall_clock(instant):
+    """UTC wall-clock timestamp_ntz of a zoned timestamp, whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
+def scan_columns(reader_df: DataFrame, root_uri: str) -> DataFrame:
+    """Lines from a text-source DataFrame with the file columns a stage needs."""
+    return reader_df.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+    ).withColumn("file_name", relative_path(F.col("_path"), root_uri))
+
+
+def as_stage(scanned: DataFrame) -> DataFrame:
+    """Stage lines (with line numbers) from :func:`scan_columns` output."""
+    return number_lines(scanned).select(
+        "file_name", "line_no", "line", utc_wall_clock(F.col("_mtime")).alias("staged_at")
+    )
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
@@ -139,6 +150,6 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         .select(
             relative_path(F.col("path"), root_uri).alias("file_name"),
             F.col("length"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
+            utc_wall_clock(F.col("modificationTime")).alias("modified"),
         )
     )
