@@ -53,6 +53,8 @@ def test_csv_rules_on_odd_lines(spark):
         ("f.csv", 3, "x,2024-11-05 10:00:00,2024-11-05 10:05:00,1,A,1,1,2,B,1,1,7,n,u,1990,0"),
         ("f.csv", 4, "1,2,3"),
         ("f.csv", 5, "1,2024-11-05 24:30:00,2024-11-05 10:05:00,1,A,1,1,2,B,1,1,7,n,u,1990,0"),
+        ("f.csv", 6, ",2024-11-05 10:00:00,2024-11-05 10:05:00,1,A,1,1,2,B,1,1,7,n,u,1990,"),
+        ("f.csv", 7, ""),
     ]
     parsed = csv_parser(TRIP_SCHEMA)(_lines(spark, rows)).orderBy("line_no").collect()
     assert parsed[0]._reason is None
@@ -65,6 +67,8 @@ def test_csv_rules_on_odd_lines(spark):
     assert parsed[2]._reason is not None and "tripduration" in parsed[2]._reason
     assert parsed[3]._reason.startswith("expected 16 fields")
     assert parsed[4]._reason is not None
+    assert parsed[5]._reason is None and parsed[5].tripduration is None and parsed[5].gender is None
+    assert parsed[6]._reason == "expected 16 fields, found 1"
 
 
 def test_rerun_adds_nothing_and_force_repeats(spark, scratch):

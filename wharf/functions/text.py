@@ -13,20 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Split on commas that are followed by an even number of quotes, i.e. commas
-# that are outside any quoted field.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV field as written, after its leading comma: a quoted field (doubled
+# quotes inside) or a run of characters without a comma. The line gets a
+# comma in front, so every match is non-empty and an empty first field is
+# kept. Matching fields one after another is linear in the line length.
+_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(?:[.]([0-9]{1,9}))?$"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?$"
 
 
 def raw_fields(line: Column) -> Column:
     """The fields of a CSV line as written, quotes still in place."""
-    return F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -38,13 +40,13 @@ def unquote(field: Column) -> Column:
 
 
 def csv_values(line: Column) -> Column:
-    """array<string> of the unquoted values of a CSV line."""
-    return F.transform(raw_fields(line), unquote)
+    """The written fields of a CSV line; read values with :func:`field`."""
+    return raw_fields(line)
 
 
 def field(values: Column, position: int) -> Column:
-    """Value at a 1-based field position, NULL when the line is shorter."""
-    return F.try_element_at(values, F.lit(position))
+    """Unquoted value at a 1-based field position, NULL when the line is shorter."""
+    return unquote(F.try_element_at(values, F.lit(position)))
 
 
 def integer_or_null(text: Column) -> Column:
@@ -75,14 +77,12 @@ def timestamp_or_null(text: Column) -> Column:
     seconds and fraction is midnight at the start of the next day; any other
     out-of-range part gives NULL.
     """
-    day = F.regexp_extract(text, _TIMESTAMP, 1)
-    hour = F.regexp_extract(text, _TIMESTAMP, 2)
-    minute = F.regexp_extract(text, _TIMESTAMP, 3)
-    second = F.regexp_extract(text, _TIMESTAMP, 4)
-    fraction = F.regexp_extract(text, _TIMESTAMP, 5)
+    day = F.substring(text, 1, 10)
+    clock = F.substring(text, 12, 8)
+    fraction = F.substring(text, 21, 9)
     micros = F.rpad(F.substring(fraction, 1, 6), 6, "0")
-    normal = F.concat(day, F.lit(" "), hour, F.lit(":"), minute, F.lit(":"), second, F.lit("."), micros)
-    hour24 = (hour == "24") & (minute == "00") & (second == "00") & ~fraction.rlike("[1-9]")
+    normal = F.concat(day, F.lit(" "), clock, F.lit("."), micros)
+    hour24 = (clock == "24:00:00") & ~fraction.rlike("[1-9]")
     next_midnight = F.date_add(day.try_cast("date"), 1).cast("timestamp_ntz")
     return (
         F.when(~text.rlike(_TIMESTAMP), F.lit(None).cast("timestamp_ntz"))

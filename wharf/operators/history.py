@@ -23,11 +23,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wharf.operators.commitlog import CommitLog
+
 VALID_FROM = "_valid_from"
 VALID_TO = "_valid_to"
 
@@ -65,35 +68,27 @@ class Database:
     def __init__(self, spark: SparkSession, root: str, default_retention_days: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._seq = 0
         if not self._log_rows():
             self._write("database", dt.datetime(1970, 1, 1), days=default_retention_days)
 
     # -- metadata log -------------------------------------------------------
     def _log_rows(self) -> list:
-        try:
-            rows = self.spark.read.schema(META_SCHEMA).parquet(f"{self.root}/_meta").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return []
-            raise
-        return sorted(rows, key=lambda r: r.seq)
+        rows = []
+        for record in CommitLog(self.spark, f"{self.root}/_meta").records():
+            values = {f.name: record.get(f.name) for f in META_SCHEMA.fields}
+            values["at"] = dt.datetime.fromisoformat(values["at"])
+            rows.append(SimpleNamespace(**values))
+        return rows
 
     def _write(self, kind: str, at: dt.datetime, **values) -> None:
         rows = self._log_rows()
-        seq = (rows[-1].seq + 1) if rows else 0
         table_id = values.get("table_id")
         last_op = max((r.at for r in rows if r.op_id and r.table_id == table_id), default=None)
         if values.get("op_id") and last_op is not None and at <= last_op:
             raise HistoryError(f"operation time {at} is not after the previous one ({last_op})")
-        record = {f.name: None for f in META_SCHEMA.fields}
-        record.update(seq=seq, at=at, kind=kind, **values)
-        (
-            self.spark.createDataFrame([tuple(record[f.name] for f in META_SCHEMA.fields)], META_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(f"{self.root}/_meta")
-        )
+        record = {f.name: None for f in META_SCHEMA.fields if f.name != "seq"}
+        record.update(kind=kind, at=at.isoformat(), **values)
+        CommitLog(self.spark, f"{self.root}/_meta").append(record)
 
     def _replay(self):
         default_days = 1

@@ -32,6 +32,20 @@ from wharf.operators.tables import LOAD_SCHEMA, Table
 Parser = Callable[[DataFrame], DataFrame]
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over the cluster when they arrive in too few partitions.
+
+    Parsing costs far more than moving a line, so a stage that comes in
+    fewer partitions than the cluster has cores (one small file, or a few
+    unsplittable gzip files) is redistributed round-robin first. A stage
+    read from many splits is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def converter(data_type: T.DataType) -> Callable[[Column], Column]:
     """Strict text-to-type conversion for one column type (NULL = does not convert)."""
     if isinstance(data_type, T.LongType | T.IntegerType):
@@ -82,7 +96,7 @@ def csv_parser(schema: T.StructType, max_chars: dict[str, int] | None = None) ->
     expected = len(schema.fields)
 
     def parse(lines: DataFrame) -> DataFrame:
-        typed = typed_fields(lines, schema, max_chars)
+        typed = typed_fields(spread(lines), schema, max_chars)
         reason = F.when(
             F.col("_n_fields") != expected,
             F.concat(F.lit(f"expected {expected} fields, found "), F.col("_n_fields").cast("string")),
@@ -107,7 +121,7 @@ def json_parser(document_column: str = "v", derived: dict[str, Column] | None =
 
     def parse(lines: DataFrame) -> DataFrame:
         doc = documents.parse_strict(F.col("line"))
-        out = lines.withColumn(document_column, doc)
+        out = spread(lines).withColumn(document_column, doc)
         extra = [expr.alias(name) for name, expr in derived.items()]
         return out.select(
             *lines.columns,

@@ -1,27 +1,31 @@
 """Typed tables stored as Parquet segments under one root directory.
 
-Each write adds a new segment directory and then one row to the table's
-commit log (``<root>/_log``); a segment becomes visible only through that
-row, so a failed job leaves nothing half-visible and a replayed one is
-ignored. Nothing is rewritten in place: truncation commits a marker after
+Each write adds a new segment directory and then one record to the table's
+commit log (``<root>/_log``, see :mod:`wharf.operators.commitlog`); a
+segment becomes visible only through that record, so a failed job leaves
+nothing half-visible and a replayed one (same token) is ignored. Nothing is rewritten in place: truncation commits a marker after
 which earlier segments are no longer read, and the files of a truncated
 segment are left where they are. Loaded-file records and quarantined lines
 are segments of the same commit, so they can never disagree with the data.
 
-Only the commit log is read on the driver (one row per write); data is
-always read and written by the executors.
+Only the commit log is read on the driver (one small record per write);
+data is always read and written by the executors.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wharf.operators.commitlog import CommitLog
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -29,7 +33,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("data_path", T.StringType()),
         T.StructField("rejects_path", T.StringType()),
         T.StructField("loads_path", T.StringType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("committed_at", T.StringType()),
         T.StructField("token", T.StringType()),
     ]
 )
@@ -102,16 +106,11 @@ class Table:
         return f"{self.root}/{kind}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
     def log(self) -> list:
-        """Commit rows in order, replays of one token kept once."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return []
-            raise
+        """Commit records in order, replays of one token kept once."""
         seen: set[str] = set()
         out = []
-        for row in sorted(rows, key=lambda r: r.seq):
+        for record in CommitLog(self.spark, self._log_path).records():
+            row = SimpleNamespace(**{f.name: record.get(f.name) for f in LOG_SCHEMA.fields})
             if row.token in seen:
                 continue
             seen.add(row.token)
@@ -126,22 +125,16 @@ class Table:
         loads_path: str | None = None,
         token: str | None = None,
     ) -> None:
-        """Append one commit row; it is the single point where a write becomes visible."""
-        row = (
-            time.time_ns(),
-            kind,
-            data_path,
-            rejects_path,
-            loads_path,
-            None,
-            token or uuid.uuid4().hex,
-        )
-        (
-            self.spark.createDataFrame([row], LOG_SCHEMA)
-            .withColumn("committed_at", F.localtimestamp())
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self._log_path)
+        """Append one commit record; it is the single point where a write becomes visible."""
+        CommitLog(self.spark, self._log_path).append(
+            {
+                "kind": kind,
+                "data_path": data_path,
+                "rejects_path": rejects_path,
+                "loads_path": loads_path,
+                "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(),
+                "token": token or uuid.uuid4().hex,
+            }
         )
 
     def _live(self, column: str) -> list[str]:

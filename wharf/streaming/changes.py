@@ -1,8 +1,8 @@
 """Change feeds: follow the rows appended to a table with Structured Streaming.
 
 A :class:`~wharf.operators.tables.Table` makes each write visible through one
-row of its commit log, so the log is the table's change feed. Streaming the
-log directory with the Parquet file source yields the commits in order; each
+record of its commit log, so the log is the table's change feed. Streaming
+the log folder with the JSON file source yields the commits in order; each
 micro-batch reads only the segments those commits name, transforms them and
 appends the result to the target under a token derived from the batch id.
 A replayed micro-batch commits the same token again, which the target's log
@@ -25,7 +25,7 @@ APPEND_KINDS = ("append", "load")
 
 def commits(source: Table) -> DataFrame:
     """Streaming DataFrame of the source table's commit rows."""
-    return source.spark.readStream.schema(LOG_SCHEMA).parquet(f"{source.root}/_log")
+    return source.spark.readStream.schema(LOG_SCHEMA).json(f"{source.root}/_log")
 
 
 def follow_appends(
