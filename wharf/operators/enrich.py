@@ -2,9 +2,10 @@
 
 The observation side (one city's weather, say) is bounded by the time span
 it covers, not by the size of the fact table, so it is normally broadcast.
-That bound is checked at run time: when the right side holds more than
-``max_broadcast_rows`` rows the join falls back to a shuffle join whose keys
-are salted. Salting matters because a time bucket is a low-cardinality key
+That bound is checked at run time: the right side is cached while it is
+counted (up to one row past the bound), and when it holds more than
+``max_broadcast_rows`` rows the cache is dropped and the join falls back to
+a shuffle join whose keys are salted. Salting matters because a time bucket is a low-cardinality key
 (an hour of a busy day holds a large share of all trips); without salt, a
 shuffle join would send each hour to a single task.
 """
@@ -45,9 +46,11 @@ def bucket_join(
     left_k = left.withColumn(key, truncate(F.col(left_ts), unit))
     right_k = right.withColumn(key, truncate(F.col(right_ts), unit))
     out_cols = [left_k[c] for c in left.columns] + [right_k[c] for c in right.columns]
-    if has_at_most(right, max_broadcast_rows):
+    right_k.persist()
+    if has_at_most(right_k, max_broadcast_rows):
         joined = left_k.join(F.broadcast(right_k), left_k[key] == right_k[key], how)
         return joined.select(out_cols)
+    right_k.unpersist()
     spark = left.sparkSession
     salts = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     salted_left = left_k.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)))
