@@ -25,6 +25,12 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
+    otherwise unchanged (so the join shuffles instead)."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
 def bucket_join(
     left: DataFrame,
     right: DataFrame,

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from wharf.functions import documents, text
 from wharf.functions.time import to_local
+from wharf.operators.enrich import small_side
 from wharf.operators.tables import LOAD_SCHEMA, Table
 
 # A parser maps stage lines (file_name, line_no, line, staged_at) to the same
@@ -162,6 +163,17 @@ def parse_lines(lines: DataFrame, parser: Parser) -> DataFrame:
     return parser(lines)
 
 
+def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """The named columns of the lines that parse (``_reason`` NULL).
+
+    Written as a generator rather than a filter: a filter on ``_reason``
+    would be pushed below the projection that parses each line and make
+    Spark parse every line twice; a generator keeps one parse per line.
+    """
+    kept = F.when(F.col("_reason").isNull(), F.array(F.struct(*[F.col(f"`{c}`") for c in columns])))
+    return parsed.select(F.inline(kept))
+
+
 def rejects_of(parsed: DataFrame) -> DataFrame:
     """file_name, line_no, reason for every line the parser refuses."""
     return parsed.where(F.col("_reason").isNotNull()).select("file_name", "line_no", F.col("_reason").alias("reason"))
@@ -186,12 +198,20 @@ def file_report(parsed: DataFrame) -> DataFrame:
     )
 
 
+MAX_BROADCAST_FILES = 1_000_000
+
+
 def pending_lines(stage: DataFrame, target: Table, force: bool = False) -> DataFrame:
-    """Stage lines of files not yet recorded as loaded into ``target`` (all with ``force``)."""
-    if force:
+    """Stage lines of files not yet recorded as loaded into ``target`` (all with ``force``).
+
+    The loaded-file set is metadata, one row per file. It is broadcast when
+    it holds at most ``MAX_BROADCAST_FILES`` names, so the staged lines are
+    never shuffled for this check; a larger set falls back to a shuffle join.
+    """
+    if force or not target.loads_paths():
         return stage
     loaded = target.loads().select("file_name").distinct()
-    return stage.join(loaded, "file_name", "left_anti")
+    return stage.join(small_side(loaded, MAX_BROADCAST_FILES), "file_name", "left_anti")
 
 
 @dataclass

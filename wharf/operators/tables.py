@@ -168,6 +168,9 @@ class Table:
         """Current rows in declared column order."""
         return self.read_stored().select([f.name for f in self.schema.fields])
 
+    def loads_paths(self) -> list[str]:
+        return self._all("loads_path")
+
     def loads(self) -> DataFrame:
         """Every file-load record, including those from before a truncation."""
         paths = self._all("loads_path")

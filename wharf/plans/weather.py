@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from wharf.functions import documents
 from wharf.functions.time import hour_bucket, to_local
-from wharf.operators.loading import json_parser, weather_time_transform
+from wharf.operators.loading import json_parser, valid_rows, weather_time_transform
 
 WEATHER_SCHEMA = T.StructType(
     [T.StructField("v", T.VariantType()), T.StructField("t", T.TimestampNTZType())]
@@ -56,7 +56,7 @@ def parse_weather(stage: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def weather_documents(stage: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The rows a weather load keeps, without writing them: v and t (plus lineage)."""
-    return parse_weather(stage, zone).where(F.col("_reason").isNull()).select("file_name", "line_no", "v", "t")
+    return valid_rows(parse_weather(stage, zone), ["file_name", "line_no", "v", "t"])
 
 
 def field(doc: Column, path: str, type_name: str) -> Column:

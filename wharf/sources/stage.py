@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 STAGE_COLUMNS = ("file_name", "line_no", "line", "staged_at")
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def stage_from_table(
@@ -104,7 +105,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
     Expects ``_path`` and ``_block`` (file split start) columns straight from
     the scan. Within a split, rows keep file order and consecutive row ids;
-    the splits of a file are ordered by their start offset.
+    the splits of a file are ordered by their start offset. The per-split
+    table (one row per split) is broadcast when it has at most
+    ``MAX_BROADCAST_SPLITS`` rows, so the lines themselves are not shuffled.
     """
     with_seq = raw.withColumn("_seq", F.monotonically_increasing_id())
     splits = with_seq.groupBy("_path", "_block").agg(
@@ -112,6 +115,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    splits = F.broadcast(splits) if splits.limit(MAX_BROADCAST_SPLITS + 1).count() <= MAX_BROADCAST_SPLITS else splits
     return with_seq.join(splits, ["_path", "_block"]).withColumn(
         "line_no", F.col("_seq") - F.col("_first") + F.col("_before") + F.lit(1)
     )
