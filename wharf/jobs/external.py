@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.jobs import inputs
-from wharf.operators.external import ExternalTable, FieldColumn, PathColumn
+from wharf.operators.external import ExternalTable, FieldColumn, PathColumn, lines_from_table
 from wharf.workspace import run_dir
 
 LOCATION = "external_table/"
@@ -50,7 +50,7 @@ def define_sales_table(spark: SparkSession, tables_dir: str, with_region_divisio
     """Define the sales external table over the order-line files and refresh it once."""
     table = ExternalTable(
         spark=spark,
-        lines=lambda: inputs.order_line_stage(spark, tables_dir),
+        lines=lines_from_table(inputs.order_line_stage(spark, tables_dir)),
         fields=list(SALES_FIELDS),
         path_columns=[ORDER_DATE],
         order=list(INITIAL_ORDER),

@@ -31,6 +31,26 @@ from pyspark.sql import types as T
 from wharf.functions import text
 from wharf.operators.enrich import has_at_most
 from wharf.operators.loading import converter
+from wharf.sources.stage import stage_from_files
+
+
+def lines_from_table(stage: DataFrame) -> Callable[[Column | None], DataFrame]:
+    """Lines source over a stage DataFrame (e.g. a table of staged lines)."""
+
+    def lines(predicate: Column | None) -> DataFrame:
+        return stage if predicate is None else stage.where(predicate)
+
+    return lines
+
+
+def lines_from_files(spark: SparkSession, root: str) -> Callable[[Column | None], DataFrame]:
+    """Lines source over the files under ``root``; path predicates prune
+    files from metadata before any is opened."""
+
+    def lines(predicate: Column | None) -> DataFrame:
+        return stage_from_files(spark, root, where=predicate)
+
+    return lines
 
 
 @dataclass(frozen=True)
@@ -75,13 +95,15 @@ class ExternalTable:
     """Typed view over staged delimited files, refreshed on request.
 
     ``lines`` returns the stage's current lines (file_name, line_no, line,
-    staged_at); ``location`` is the path prefix every file shares, used to
-    derive literal prefixes for pruning. ``order`` lists all column names in
+    staged_at), given an optional predicate over ``file_name`` that it should
+    apply as early as it can (see :func:`lines_from_table` and
+    :func:`lines_from_files`); ``location`` is the path prefix every file
+    shares, used to derive literal prefixes for pruning. ``order`` lists all column names in
     output order (field and path columns interleaved as declared).
     """
 
     spark: SparkSession
-    lines: Callable[[], DataFrame]
+    lines: Callable[[Column | None], DataFrame]
     fields: list[FieldColumn]
     path_columns: list[PathColumn]
     order: list[str]
@@ -97,7 +119,7 @@ class ExternalTable:
 
     def refresh(self) -> DataFrame:
         """Record the files present now; later reads see exactly these."""
-        files = self.lines().groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+        files = self.lines(None).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
         path = f"{self.index_root}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         files.write.mode("overwrite").parquet(path)
         self._index_path = path
@@ -129,11 +151,12 @@ class ExternalTable:
         return predicate, (prefix or None)
 
     def _visible_lines(self, path_filter: Column | None, prefix: str | None) -> DataFrame:
-        lines = self.lines()
+        predicate = None
         if prefix:
-            lines = lines.where(F.col("file_name").startswith(prefix))
+            predicate = F.col("file_name").startswith(prefix)
         if path_filter is not None:
-            lines = lines.where(path_filter)
+            predicate = path_filter if predicate is None else predicate & path_filter
+        lines = self.lines(predicate)
         files = self.files().select("file_name")
         if prefix:
             files = files.where(F.col("file_name").startswith(prefix))

@@ -140,9 +140,8 @@ class Table:
     def _live(self, column: str) -> list[str]:
         paths: list[str] = []
         for row in self.log():
-            if row.kind == "truncate":
-                if column == "data_path":
-                    paths = []
+            if row.kind in ("truncate", "replace") and column == "data_path":
+                paths = [row.data_path] if row.kind == "replace" else []
                 continue
             value = getattr(row, column)
             if value:
@@ -220,6 +219,24 @@ class Table:
         """Remove all rows; the schema, load records and quarantine stay."""
         self.commit("truncate")
 
+    def delete_where(self, predicate) -> str:
+        """Remove the rows where ``predicate`` is true; rows where it is false
+        or NULL stay. The kept rows are written as one new segment that
+        replaces the current ones in a single commit (never over the files
+        being read)."""
+        kept = self.read_stored().where(~F.coalesce(predicate, F.lit(False)))
+        path = self._new_dir("segments")
+        kept.write.mode("overwrite").parquet(path)
+        self.commit("replace", data_path=path)
+        return path
+
+    def insert_values(self, columns: list[str], rows: list[tuple]) -> str:
+        """Append literal rows to the named columns (others NULL), converting
+        each value to its column's type."""
+        by_name = {f.name: f for f in self.schema.fields}
+        source = T.StructType([T.StructField(c, by_name[c].dataType) for c in columns])
+        return self.insert_columns(self.spark.createDataFrame(rows, source), columns)
+
 
 def create_table(
     spark: SparkSession, root: str, schema: T.StructType, lineage: tuple[str, ...] = ()

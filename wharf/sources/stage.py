@@ -16,7 +16,7 @@ validation are the same Column expressions whatever the storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 STAGE_COLUMNS = ("file_name", "line_no", "line", "staged_at")
@@ -58,11 +58,13 @@ def stage_from_files(
     root: str,
     pattern: str | None = None,
     numbered: bool = True,
+    where: Column | None = None,
 ) -> DataFrame:
     """A stage over the text files under ``root`` (recursively).
 
     ``pattern`` is a regular expression matched against the whole relative
-    path; files that do not match are skipped before any is opened. Line
+    path, and ``where`` any predicate over ``file_name``; both are evaluated
+    against file metadata, so files that do not match are never opened. Line
     numbers come from each file split's first row id and the line counts of
     the splits before it, so no shuffle of the lines themselves is needed
     beyond a join with one row per split. With ``numbered=False`` line_no is
@@ -72,6 +74,8 @@ def stage_from_files(
     raw = scan_columns(spark.read.format("text").option("recursiveFileLookup", "true").load(root), root_uri)
     if pattern is not None:
         raw = raw.where(F.col("file_name").rlike(_anchored(pattern)))
+    if where is not None:
+        raw = raw.where(where)
     if not numbered:
         staged = utc_wall_clock(F.col("_mtime")).alias("staged_at")
         return raw.select("file_name", F.lit(None).cast("bigint").alias("line_no"), "line", staged)
