@@ -86,7 +86,7 @@ def test_external_table_over_files_prunes_by_path(spark, scratch):
             write(f"{scratch}/ext/sales/1996/11/{day}/data_{region}.csv", [f"{day}{region},1.50", f"{day}{region},2.25"])
     table = ExternalTable(
         spark=spark,
-        lines=lines_from_files(spark, f"{scratch}/ext"),
+        source=lines_from_files(spark, f"{scratch}/ext"),
         fields=[FieldColumn("k", 1, T.LongType()), FieldColumn("q", 2, T.DecimalType(12, 2))],
         path_columns=[PathColumn("d", 7, 10, T.DateType()), PathColumn("r", 23, 1, T.LongType())],
         order=["k", "q", "d", "r"],

@@ -50,7 +50,7 @@ def define_sales_table(spark: SparkSession, tables_dir: str, with_region_divisio
     """Define the sales external table over the order-line files and refresh it once."""
     table = ExternalTable(
         spark=spark,
-        lines=lines_from_table(inputs.order_line_stage(spark, tables_dir)),
+        source=lines_from_table(inputs.order_line_stage(spark, tables_dir)),
         fields=list(SALES_FIELDS),
         path_columns=[ORDER_DATE],
         order=list(INITIAL_ORDER),
@@ -86,7 +86,7 @@ def ext_sales_table_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ext_file_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file with the date, region and division its path encodes."""
-    files = define_sales_table(spark, tables_dir).files()
+    files = define_sales_table(spark, tables_dir).file_line_counts()
     path = F.col("file_name")
     return files.select(
         path.alias("file_path"),

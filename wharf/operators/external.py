@@ -31,26 +31,39 @@ from pyspark.sql import types as T
 from wharf.functions import text
 from wharf.operators.enrich import has_at_most
 from wharf.operators.loading import converter
-from wharf.sources.stage import stage_from_files
+from wharf.sources.stage import list_objects, stage_from_files
 
 
-def lines_from_table(stage: DataFrame) -> Callable[[Column | None], DataFrame]:
-    """Lines source over a stage DataFrame (e.g. a table of staged lines)."""
+@dataclass(frozen=True)
+class LinesSource:
+    """Where an external table's lines come from.
 
-    def lines(predicate: Column | None) -> DataFrame:
-        return stage if predicate is None else stage.where(predicate)
+    ``lines(predicate)`` returns stage lines, applying the optional predicate
+    over ``file_name`` as early as the storage allows; ``listing()`` returns
+    one row per file (``file_name``) without reading file contents when the
+    storage can list them.
+    """
 
-    return lines
+    lines: Callable[[Column | None], DataFrame]
+    listing: Callable[[], DataFrame]
 
 
-def lines_from_files(spark: SparkSession, root: str) -> Callable[[Column | None], DataFrame]:
-    """Lines source over the files under ``root``; path predicates prune
-    files from metadata before any is opened."""
+def lines_from_table(stage: DataFrame) -> LinesSource:
+    """Lines source over a stage DataFrame (e.g. a table of staged lines)."""
+    return LinesSource(
+        lines=lambda predicate: stage if predicate is None else stage.where(predicate),
+        listing=lambda: stage.select("file_name").distinct(),
+    )
 
-    def lines(predicate: Column | None) -> DataFrame:
-        return stage_from_files(spark, root, where=predicate)
 
-    return lines
+def lines_from_files(spark: SparkSession, root: str) -> LinesSource:
+    """Lines source over the files under ``root``: path predicates prune
+    files from metadata before any is opened, and the listing reads only
+    file metadata."""
+    return LinesSource(
+        lines=lambda predicate: stage_from_files(spark, root, where=predicate),
+        listing=lambda: list_objects(spark, root).select("file_name"),
+    )
 
 
 @dataclass(frozen=True)
@@ -94,16 +107,15 @@ class PathColumn:
 class ExternalTable:
     """Typed view over staged delimited files, refreshed on request.
 
-    ``lines`` returns the stage's current lines (file_name, line_no, line,
-    staged_at), given an optional predicate over ``file_name`` that it should
-    apply as early as it can (see :func:`lines_from_table` and
-    :func:`lines_from_files`); ``location`` is the path prefix every file
-    shares, used to derive literal prefixes for pruning. ``order`` lists all column names in
+    ``source`` gives the stage's current lines and file listing (see
+    :func:`lines_from_table` and :func:`lines_from_files`); ``location`` is
+    the path prefix every file shares, used to derive literal prefixes for
+    pruning. ``order`` lists all column names in
     output order (field and path columns interleaved as declared).
     """
 
     spark: SparkSession
-    lines: Callable[[Column | None], DataFrame]
+    source: LinesSource
     fields: list[FieldColumn]
     path_columns: list[PathColumn]
     order: list[str]
@@ -119,14 +131,13 @@ class ExternalTable:
 
     def refresh(self) -> DataFrame:
         """Record the files present now; later reads see exactly these."""
-        files = self.lines(None).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
         path = f"{self.index_root}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        files.write.mode("overwrite").parquet(path)
+        self.source.listing().write.mode("overwrite").parquet(path)
         self._index_path = path
         return self.files()
 
     def files(self) -> DataFrame:
-        """The file index from the last refresh: file_name, n_lines."""
+        """The file index from the last refresh: one row per file_name."""
         if self._index_path is None:
             raise RuntimeError("external table has not been refreshed yet")
         return self.spark.read.parquet(self._index_path)
@@ -156,7 +167,7 @@ class ExternalTable:
             predicate = F.col("file_name").startswith(prefix)
         if path_filter is not None:
             predicate = path_filter if predicate is None else predicate & path_filter
-        lines = self.lines(predicate)
+        lines = self.source.lines(predicate)
         files = self.files().select("file_name")
         if prefix:
             files = files.where(F.col("file_name").startswith(prefix))
@@ -191,6 +202,13 @@ class ExternalTable:
         predicate, prefix = self.partition_filter(**partition_values) if partition_values else (None, None)
         return self.typed(self._visible_lines(predicate, prefix))
 
+    def file_line_counts(self) -> DataFrame:
+        """Each indexed file with its number of lines (0 for an empty file)."""
+        counts = self._visible_lines(None, None).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+        return self.files().join(counts, "file_name", "left").select(
+            "file_name", F.coalesce(F.col("n_lines"), F.lit(0)).alias("n_lines")
+        )
+
     def violations(self) -> DataFrame:
         """Every non-empty field that does not fit its column, and every line
         whose field count is wrong: file_name, line_no, column_name, raw_value."""
