@@ -25,10 +25,32 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
-    otherwise unchanged (so the join shuffles instead)."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+DEFAULT_KEY_SALTS = 32
+
+
+def filter_by_keys(
+    rows: DataFrame,
+    keys: DataFrame,
+    key: str,
+    keep: bool = True,
+    max_broadcast_rows: int = 1_000_000,
+    salts: int = DEFAULT_KEY_SALTS,
+) -> DataFrame:
+    """Rows whose ``key`` is (``keep=True``) or is not (``keep=False``) among ``keys``.
+
+    The key set is broadcast when it has at most ``max_broadcast_rows``
+    distinct keys, so ``rows`` is not shuffled. Beyond that, ``rows`` are
+    spread over ``salts`` salt values and the key set is repeated once per
+    salt, so a hot key (one file holding a third of all lines, say) is split
+    over many tasks instead of landing in one.
+    """
+    how = "left_semi" if keep else "left_anti"
+    distinct_keys = keys.select(key).distinct()
+    if has_at_most(distinct_keys, max_broadcast_rows):
+        return rows.join(F.broadcast(distinct_keys), key, how)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)))
+    spread_keys = distinct_keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_rows.join(spread_keys, [key, "_salt"], how).drop("_salt")
 
 
 def bucket_join(

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.functions import text
-from wharf.operators.enrich import has_at_most
+from wharf.operators.enrich import filter_by_keys
 from wharf.operators.loading import converter
 from wharf.sources.stage import list_objects, stage_from_files
 
@@ -173,9 +173,7 @@ class ExternalTable:
             files = files.where(F.col("file_name").startswith(prefix))
         if path_filter is not None:
             files = files.where(path_filter)
-        if has_at_most(files, 1_000_000):
-            files = F.broadcast(files)
-        return lines.join(files, "file_name", "left_semi")
+        return filter_by_keys(lines, files, "file_name", keep=True)
 
     def typed(self, lines: DataFrame) -> DataFrame:
         """Lines turned into the table's columns (plus file_name and line_no)."""

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from wharf.functions import documents, text
 from wharf.functions.time import to_local
-from wharf.operators.enrich import small_side
+from wharf.operators.enrich import filter_by_keys
 from wharf.operators.tables import LOAD_SCHEMA, Table
 
 # A parser maps stage lines (file_name, line_no, line, staged_at) to the same
@@ -206,12 +206,12 @@ def pending_lines(stage: DataFrame, target: Table, force: bool = False) -> DataF
 
     The loaded-file set is metadata, one row per file. It is broadcast when
     it holds at most ``MAX_BROADCAST_FILES`` names, so the staged lines are
-    never shuffled for this check; a larger set falls back to a shuffle join.
+    never shuffled for this check; a larger set falls back to a salted
+    shuffle join, so one very large file does not land in a single task.
     """
     if force or not target.loads_paths():
         return stage
-    loaded = target.loads().select("file_name").distinct()
-    return stage.join(small_side(loaded, MAX_BROADCAST_FILES), "file_name", "left_anti")
+    return filter_by_keys(stage, target.loads(), "file_name", keep=False, max_broadcast_rows=MAX_BROADCAST_FILES)
 
 
 @dataclass
