@@ -102,3 +102,16 @@ def test_purge_and_database_default(spark, scratch, tables_dir):
     db.set_default_retention(30, history._minutes(12))
     with pytest.raises(HistoryError):
         first.as_of(history._minutes(5), clock=history.PURGE_CLOCK)
+
+
+def test_delete_rewrites_only_the_files_it_touches(spark, scratch):
+    db = Database(spark, f"{scratch}/db2")
+    rows = spark.range(400).selectExpr("id % 4 AS part", "id").repartition(4, "part")
+    t = db.create_table("t", rows, T0)
+    _, before = t._manifest()
+    assert len(before) == 4
+    t.delete(F.col("part") == 1, T0 + dt.timedelta(minutes=1))
+    _, after = t._manifest()
+    assert len(set(before) & set(after)) == 3
+    assert t.current().count() == 300
+    assert t.as_of(T0, clock=T0 + dt.timedelta(minutes=2)).count() == 400

@@ -2,11 +2,16 @@
 
 Every row of a history table carries ``_valid_from`` and ``_valid_to``
 (NULL while the row is current), as in a type-2 slowly changing dimension.
-No row key is needed, so repeated rows survive every operation. Each change
-(create, delete, restore, purge) writes a new snapshot of the rows to a new
-folder with one map-only projection: no shuffle, and the folder being read
-is never overwritten. Reads at a time, or just before a named change, are
-filters over the latest snapshot.
+No row key is needed, so repeated rows survive every operation.
+
+A table's state is a manifest: the list of Parquet files holding its row
+versions. A change (delete, restore, purge) first finds the files that hold
+a row it touches, reading only the columns of its condition plus the file
+path; it then rewrites just those files with one map-only projection into a
+new folder, and the new manifest keeps every other file as it was. A small
+delete in a huge table therefore rewrites a few files, not the table, and
+no file that is being read is ever overwritten. Reads at a time, or just
+before a named change, are filters over the current manifest's files.
 
 A :class:`Database` keeps a small metadata log (one row per operation) that
 maps table names to storage, records drops, swaps, operation times and
@@ -21,6 +26,7 @@ of the table; a table's own setting overrides the database default.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 from types import SimpleNamespace
@@ -29,7 +35,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wharf.operators.commitlog import CommitLog
+from functools import reduce
+
+from wharf.operators.commitlog import CommitLog, Files
 
 VALID_FROM = "_valid_from"
 VALID_TO = "_valid_to"
@@ -142,11 +150,15 @@ class Database:
             raise HistoryError(f"table already exists: {name}")
         table_id = uuid.uuid4().hex
         op_id = uuid.uuid4().hex
-        path = f"{self.root}/tables/{table_id}/{op_id}"
-        rows.select(
+        folder = f"{self.root}/tables/{table_id}/{op_id}"
+        versioned = rows.select(
             "*", F.lit(at).cast("timestamp_ntz").alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO)
-        ).write.mode("overwrite").parquet(path)
-        self._write("create", at, name=name, table_id=table_id, op_id=op_id, path=path)
+        )
+        versioned.write.mode("overwrite").parquet(folder)
+        files = Files(self.spark)
+        manifest = f"{folder}.manifest.json"
+        files.write_json(manifest, {"schema": versioned.schema.json(), "files": files.data_files(folder)})
+        self._write("create", at, name=name, table_id=table_id, op_id=op_id, path=manifest)
         return HistoryTable(self, name, table_id)
 
     def drop(self, name: str, at: dt.datetime) -> None:
@@ -208,10 +220,19 @@ class HistoryTable:
         default_days, _, _, tables = self.db._replay()
         return tables[self.table_id], default_days
 
+    def _manifest(self) -> tuple[T.StructType, list[str]]:
+        state, _ = self._state()
+        document = Files(self.db.spark).read_json(state.ops[-1][3])
+        return T.StructType.fromJson(json.loads(document["schema"])), document["files"]
+
+    def _read(self, schema: T.StructType, files: list[str]) -> DataFrame:
+        if not files:
+            return self.db.spark.createDataFrame([], schema)
+        return self.db.spark.read.schema(schema).parquet(*files)
+
     def snapshot(self) -> DataFrame:
         """All stored row versions, with their validity columns."""
-        state, _ = self._state()
-        return self.db.spark.read.parquet(state.ops[-1][3])
+        return self._read(*self._manifest())
 
     def _data_columns(self, snapshot: DataFrame) -> list[str]:
         return [c for c in snapshot.columns if c not in (VALID_FROM, VALID_TO)]
@@ -289,38 +310,66 @@ class HistoryTable:
             F.count_if(F.col(VALID_TO).isNull()).alias(names[1]),
         )
 
-    def _commit_snapshot(self, kind: str, rows: DataFrame, at: dt.datetime, other: str | None = None) -> str:
+    def _change(
+        self,
+        kind: str,
+        at: dt.datetime,
+        touched: Column | None = None,
+        rewrite=None,
+        added: DataFrame | None = None,
+        other: str | None = None,
+    ) -> str:
+        """Commit a change: files holding a row where ``touched`` is true are
+        rewritten through ``rewrite``; ``added`` rows go to new files; all
+        other files are kept. Returns the operation id."""
+        schema, files = self._manifest()
+        affected: list[str] = []
+        if touched is not None:
+            hits = self._read(schema, files).where(touched).select(F.col("_metadata.file_path").alias("f"))
+            affected = sorted({r.f for r in hits.distinct().collect()})
+        parts = []
+        if affected:
+            parts.append(rewrite(self._read(schema, affected)))
+        if added is not None:
+            parts.append(added)
         op_id = uuid.uuid4().hex
-        path = f"{self.db.root}/tables/{self.table_id}/{op_id}"
-        rows.write.mode("overwrite").parquet(path)
-        self.db._write(kind, at, table_id=self.table_id, op_id=op_id, path=path, other=other)
+        folder = f"{self.db.root}/tables/{self.table_id}/{op_id}"
+        store = Files(self.db.spark)
+        new_files: list[str] = []
+        if parts:
+            reduce(DataFrame.unionByName, parts).select(schema.fieldNames()).write.mode("overwrite").parquet(folder)
+            new_files = store.data_files(folder)
+        gone = set(affected)
+        manifest = f"{folder}.manifest.json"
+        store.write_json(manifest, {"schema": schema.json(), "files": [f for f in files if f not in gone] + new_files})
+        self.db._write(kind, at, table_id=self.table_id, op_id=op_id, path=manifest, other=other)
         return op_id
 
     def delete(self, predicate: Column, at: dt.datetime) -> str:
         """Close current rows where ``predicate`` is true (NULL keeps the row);
-        returns the operation id."""
-        snap = self.snapshot()
+        returns the operation id. Only files holding such rows are rewritten."""
         t = F.lit(at).cast("timestamp_ntz")
         hit = F.col(VALID_TO).isNull() & F.coalesce(predicate, F.lit(False))
-        rows = snap.withColumn(VALID_TO, F.when(hit, t).otherwise(F.col(VALID_TO)))
-        return self._commit_snapshot("delete", rows, at)
+        return self._change(
+            "delete", at, hit, lambda rows: rows.withColumn(VALID_TO, F.when(hit, t).otherwise(F.col(VALID_TO)))
+        )
 
     def append(self, rows: DataFrame, at: dt.datetime) -> str:
-        """Add rows, current from ``at``."""
-        snap = self.snapshot()
+        """Add rows, current from ``at``, as new files."""
         new = rows.select(
-            *self._data_columns(snap),
+            *self._data_columns(self.snapshot()),
             F.lit(at).cast("timestamp_ntz").alias(VALID_FROM),
             F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
         )
-        return self._commit_snapshot("append", snap.unionByName(new), at)
+        return self._change("append", at, added=new)
 
     def restore(self, op_id: str, at: dt.datetime) -> str:
         """Make the rows visible just before ``op_id`` current again.
 
-        Current rows that were not visible then are closed; rows visible then
-        but closed since come back as fresh versions. Restoring twice to the
-        same point leaves the same current rows.
+        Current rows that were not visible then are closed (their files are
+        rewritten); rows visible then but closed since come back as fresh
+        versions in new files. Restoring twice to the same point leaves the
+        same current rows.
         """
         before_at = self.op_time(op_id)
         self._check_readable(before_at, at)
@@ -328,18 +377,22 @@ class HistoryTable:
         t = F.lit(at).cast("timestamp_ntz")
         was_visible = self.visible_before(before_at)
         is_current = F.col(VALID_TO).isNull()
-        kept = snap.withColumn(
-            VALID_TO, F.when(is_current & ~was_visible, t).otherwise(F.col(VALID_TO))
-        )
+        stale = is_current & ~was_visible
         revived = snap.where(was_visible & ~is_current).select(
             *self._data_columns(snap), t.alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO)
         )
-        return self._commit_snapshot("restore", kept.unionByName(revived), at)
+        return self._change(
+            "restore",
+            at,
+            stale,
+            lambda rows: rows.withColumn(VALID_TO, F.when(stale, t).otherwise(F.col(VALID_TO))),
+            added=revived,
+        )
 
     def purge(self, clock: dt.datetime) -> str:
-        """Discard row versions closed before the retention horizon; later
-        reads before the horizon fail."""
+        """Discard row versions closed before the retention horizon (only
+        files holding such versions are rewritten); later reads before the
+        horizon fail."""
         horizon = clock - dt.timedelta(days=self.retention_days())
-        snap = self.snapshot()
-        rows = snap.where(F.col(VALID_TO).isNull() | (F.col(VALID_TO) > F.lit(horizon).cast("timestamp_ntz")))
-        return self._commit_snapshot("purge", rows, clock, other=horizon.isoformat())
+        expired = F.col(VALID_TO).isNotNull() & (F.col(VALID_TO) <= F.lit(horizon).cast("timestamp_ntz"))
+        return self._change("purge", clock, expired, lambda rows: rows.where(~expired), other=horizon.isoformat())
