@@ -106,7 +106,7 @@ def test_purge_and_database_default(spark, scratch, tables_dir):
 
 def test_delete_rewrites_only_the_files_it_touches(spark, scratch):
     db = Database(spark, f"{scratch}/db2")
-    rows = spark.range(400).selectExpr("id % 4 AS part", "id").repartition(4, "part")
+    rows = spark.range(0, 400, 1, 4).selectExpr("id DIV 100 AS part", "id")
     t = db.create_table("t", rows, T0)
     _, before = t._manifest()
     assert len(before) == 4
