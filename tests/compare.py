@@ -17,7 +17,7 @@ def _norm(value):
             return None
         return round(value, 6)
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
+        return value.normalize()
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
     if isinstance(value, dt.datetime):
@@ -31,9 +31,15 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
+def _sort_key(value):
+    if isinstance(value, float | decimal.Decimal):
+        return (value is None, f"{float(value):.5e}")
+    return (value is None, str(value))
+
+
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
 
 
 def spark_rows(df) -> list[tuple]:
@@ -61,8 +67,8 @@ def _close(x, y) -> bool:
     if len(x) != len(y):
         return False
     for a, b in zip(x, y):
-        if isinstance(a, float) and isinstance(b, float):
-            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6):
+        if isinstance(a, float) or isinstance(b, float):
+            if a is None or b is None or not math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6):
                 return False
         elif a != b:
             return False
