@@ -117,3 +117,16 @@ def test_plain_table_delete_insert_and_truncate(spark, scratch):
     table.truncate()
     assert table.read().count() == 0
     assert [f.name for f in table.read().schema.fields] == ["k", "v"]
+
+
+def test_declared_lengths_and_types_are_enforced_on_write(spark, scratch):
+    import pytest
+
+    schema = T.StructType([T.StructField("flag", T.StringType()), T.StructField("n", T.LongType())])
+    table = create_table(spark, f"{scratch}/limits", schema, max_chars={"flag": 1})
+    table.insert_values(["flag", "n"], [("A", 1)])
+    with pytest.raises(Exception):
+        table.insert_values(["flag"], [("NR",)])
+    with pytest.raises(Exception):
+        table.append(spark.createDataFrame([("B", "not a number")], "flag string, n string"))
+    assert [tuple(r) for r in table.read().collect()] == [("A", 1)]

@@ -90,13 +90,15 @@ class Table:
     """A typed table under ``root`` with schema ``schema``.
 
     ``lineage`` names extra stored columns (such as ``_source_file``) that
-    :meth:`read` leaves out and :meth:`read_stored` keeps.
+    :meth:`read` leaves out and :meth:`read_stored` keeps. ``max_chars``
+    declares string lengths; a write with a longer value fails.
     """
 
     spark: SparkSession
     root: str
     schema: T.StructType
     lineage: tuple[str, ...] = ()
+    max_chars: dict[str, int] | None = None
 
     @property
     def _log_path(self) -> str:
@@ -192,7 +194,7 @@ class Table:
         earlier attempt) and committed once under ``token``.
         """
         width = len(self.schema.fields)
-        rows = conform(df.select(df.columns[:width]), self.schema)
+        rows = enforce_lengths(conform(df.select(df.columns[:width]), self.schema), self.max_chars or {})
         extra = df.columns[width:]
         for i, name in enumerate(self.lineage):
             source = F.col(f"`{extra[i]}`") if i < len(extra) else F.lit(None)
@@ -239,10 +241,14 @@ class Table:
 
 
 def create_table(
-    spark: SparkSession, root: str, schema: T.StructType, lineage: tuple[str, ...] = ()
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    lineage: tuple[str, ...] = (),
+    max_chars: dict[str, int] | None = None,
 ) -> Table:
     """Create (or open) the table at ``root``; an empty table reads as no rows."""
-    table = Table(spark, root, schema, lineage)
+    table = Table(spark, root, schema, lineage, max_chars)
     if not table.log():
         table.commit("create")
     return table

@@ -7,6 +7,10 @@ Each micro-batch is numbered into stage lines and loaded with the same
 :func:`~wharf.operators.loading.copy_into` as a bulk load, so invalid lines
 are quarantined with file and line number and every file gets a load record.
 
+Landing folders that keep growing can pass file-source options through
+``source_options`` (for example ``maxFileAge``, or ``cleanSource`` to archive
+loaded files) so that each trigger lists fewer files.
+
 Exactly once: the batch's commit to the target carries a token made from the
 checkpoint and batch id, and files already recorded as loaded are skipped,
 so a micro-batch replayed after a failure adds nothing twice. Batch size is
@@ -36,10 +40,13 @@ class Pipe:
     parser: Parser
     checkpoint: str
     max_files_per_trigger: int | None = 100
+    source_options: dict | None = None
 
     def stream(self) -> DataFrame:
         """The streaming scan: one row per line with its file columns."""
         reader = self.spark.readStream.format("text").option("recursiveFileLookup", "true")
+        for key, value in (self.source_options or {}).items():
+            reader = reader.option(key, value)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return scan_columns(reader.load(self.landing_root), qualified_root(self.spark, self.landing_root))
