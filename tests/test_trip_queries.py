@@ -27,6 +27,7 @@ CASES = [
     (weather.weather_city_report, weather.WEATHER_CITY_REPORT_SQL),
     (weather.weather_type_counts, weather.WEATHER_TYPE_COUNTS_SQL),
     (weather.weather_load_file_report, weather.WEATHER_LOAD_FILE_REPORT_SQL),
+    (weather.weather_hourly_gaps, weather.WEATHER_HOURLY_GAPS_SQL),
 ]
 
 

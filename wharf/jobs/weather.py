@@ -55,6 +55,11 @@ def weather_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wx.type_counts(documents(spark, tables_dir))
 
 
+def weather_hourly_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours missing or observed more than once, per city, in UTC."""
+    return wx.hourly_gaps(documents(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for the weather jobs, over the input tables as views.
 # A line is a valid document when it is valid JSON and no object in it repeats
 # a key; DuckDB's parser keeps repeated keys, so they are found in json_tree.
@@ -144,3 +149,17 @@ SELECT file_name,
        rows_parsed, rows_loaded, rows_parsed - rows_loaded AS errors_seen
 FROM per_file
 """
+
+WEATHER_HOURLY_GAPS_SQL = "WITH " + VALID_DOCUMENTS_SQL + r"""
+, observed AS (
+    SELECT CAST(round(TRY_CAST(doc ->> '$.city.id' AS DOUBLE)) AS BIGINT) AS city_id,
+           date_trunc('hour', utc_time) AS utc_hour, count(*) AS observations
+    FROM local_docs
+    WHERE TRY_CAST(doc ->> '$.city.id' AS DOUBLE) IS NOT NULL AND utc_time IS NOT NULL
+    GROUP BY 1, 2),
+span AS (SELECT city_id, min(utc_hour) AS lo, max(utc_hour) AS hi FROM observed GROUP BY 1),
+every_hour AS (SELECT city_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS utc_hour FROM span)
+SELECT e.city_id, e.utc_hour, coalesce(o.observations, 0) AS observations
+FROM every_hour e LEFT JOIN observed o ON o.city_id = e.city_id AND o.utc_hour = e.utc_hour
+WHERE coalesce(o.observations, 0) <> 1
+"""

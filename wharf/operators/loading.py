@@ -158,11 +158,6 @@ def weather_time_transform(document_column: str = "v", zone: str = "America/New_
     return {"t": to_local(documents.document_time_utc(F.col(document_column), "$.time"), "UTC", zone)}
 
 
-def parse_lines(lines: DataFrame, parser: Parser) -> DataFrame:
-    """Parsed lines with ``_reason`` (NULL for lines that load)."""
-    return parser(lines)
-
-
 def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
     """The named columns of the lines that parse (``_reason`` NULL).
 

@@ -134,3 +134,28 @@ def local_time(weather: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         local.alias("local_time"),
         hour_bucket(local).alias("local_hour"),
     )
+
+
+def hourly_gaps(weather: DataFrame) -> DataFrame:
+    """Per city, the UTC hours between its first and last observation that
+    hold no observation or more than one: city_id, utc_hour, observations.
+
+    The hours of each city's span are generated per city (bounded by the
+    span, not by the data volume) and left-joined to the observed counts on
+    (city, hour), a key with no hot values.
+    """
+    doc = F.col("v")
+    hours = weather.select(
+        field(doc, "$.city.id", "bigint").alias("city_id"),
+        hour_bucket(documents.document_time_utc(doc, "$.time")).alias("utc_hour"),
+    ).where(F.col("city_id").isNotNull() & F.col("utc_hour").isNotNull())
+    observed = hours.groupBy("city_id", "utc_hour").agg(F.count(F.lit(1)).alias("observations"))
+    span = observed.groupBy("city_id").agg(F.min("utc_hour").alias("lo"), F.max("utc_hour").alias("hi"))
+    every_hour = span.select(
+        "city_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("utc_hour")
+    )
+    return (
+        every_hour.join(observed, ["city_id", "utc_hour"], "left")
+        .select("city_id", "utc_hour", F.coalesce(F.col("observations"), F.lit(0)).alias("observations"))
+        .where(F.col("observations") != 1)
+    )
