@@ -130,3 +130,14 @@ def test_declared_lengths_and_types_are_enforced_on_write(spark, scratch):
     with pytest.raises(Exception):
         table.append(spark.createDataFrame([("B", "not a number")], "flag string, n string"))
     assert [tuple(r) for r in table.read().collect()] == [("A", 1)]
+
+
+def test_commit_log_checkpoints_keep_every_record(spark, scratch):
+    from wharf.operators.commitlog import CommitLog
+
+    log = CommitLog(spark, f"{scratch}/log", checkpoint_every=5)
+    for i in range(12):
+        log.append({"kind": "append", "n": i})
+    assert [r["n"] for r in log.records()] == list(range(12))
+    names = os.listdir(f"{scratch}/log")
+    assert sum(n.endswith(".checkpoint") for n in names) == 2

@@ -50,3 +50,16 @@ def test_incremental_job_processes_each_append_once(spark, scratch):
     follow_appends(source, target, tp.duration_and_age, checkpoint).awaitTermination()
     assert target.read().count() == 7
     assert base.count() == 0
+
+
+def test_change_feed_ignores_log_checkpoints(spark, scratch):
+    from wharf.operators.commitlog import CommitLog
+
+    source = create_table(spark, f"{scratch}/src2", tp.AGE_SCHEMA)
+    target = create_table(spark, f"{scratch}/dst2", tp.AGE_SCHEMA)
+    for i in range(3):
+        source.append(spark.createDataFrame([(i, 30)], tp.AGE_SCHEMA))
+    log = CommitLog(spark, f"{scratch}/src2/_log", checkpoint_every=2)
+    log.append({"kind": "create", "token": "extra"})
+    follow_appends(source, target, lambda rows: rows, f"{scratch}/ckpt2").awaitTermination()
+    assert sorted(r.tripduration for r in target.read().collect()) == [0, 1, 2]

@@ -24,8 +24,13 @@ APPEND_KINDS = ("append", "load")
 
 
 def commits(source: Table) -> DataFrame:
-    """Streaming DataFrame of the source table's commit rows."""
-    return source.spark.readStream.schema(LOG_SCHEMA).json(f"{source.root}/_log")
+    """Streaming DataFrame of the source table's commit rows (commit files
+    only; the log's checkpoint files repeat earlier commits)."""
+    return (
+        source.spark.readStream.schema(LOG_SCHEMA)
+        .option("pathGlobFilter", "*.json")
+        .json(f"{source.root}/_log")
+    )
 
 
 def follow_appends(
