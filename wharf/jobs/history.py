@@ -37,7 +37,7 @@ def trips_with_delete(
 ) -> tuple[Database, HistoryTable, str]:
     """A database whose trips table has been created (op1) and cut (op2);
     returns the database, the table and op2's id."""
-    db = db or Database(spark, f"{run_dir(spark, job)}/citibike")
+    db = db or Database(spark, f"{run_dir(spark, job)}/bikeshare")
     trips = db.create_table(name, inputs.trips(spark, tables_dir).select(TRIP_COLUMNS), CREATED_AT)
     cutoff = timestamp_or_null(F.lit(CUTOFF_TEXT))
     op2 = trips.delete(F.col("starttime") > cutoff, DELETED_AT)
@@ -95,7 +95,7 @@ def trip_restore_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_drop_undrop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts before a drop (00:04) and after the undrop (00:07)."""
-    db = Database(spark, f"{run_dir(spark, 'trip_drop_undrop')}/citibike")
+    db = Database(spark, f"{run_dir(spark, 'trip_drop_undrop')}/bikeshare")
     db.create_table("trips", inputs.trips(spark, tables_dir).select(TRIP_COLUMNS), CREATED_AT)
     before = db.table("trips").as_of(_minutes(4), clock=_minutes(4))
     count_before = before.count()
