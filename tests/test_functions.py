@@ -147,3 +147,12 @@ def test_filter_by_keys_salted_and_broadcast_agree(spark, limit):
     dropped = sorted((tuple(r) for r in filter_by_keys(rows, keys, "k", False, limit).collect()), key=str)
     assert kept == [("a", 1), ("a", 1), ("c", 4)]
     assert sorted(dropped, key=str) == sorted([("b", 2), (None, 3)], key=str)
+
+
+def test_invalid_utf8_is_rejected(spark):
+    # Made-up bytes for the test: a JSON document with an invalid UTF-8 byte.
+    df = spark.createDataFrame([(bytearray(b'{"a":"\xff"}'),)], "b binary").select(F.col("b").cast("string").alias("s"))
+    row = df.select(
+        documents.is_strict_json(F.col("s")).alias("ok"), documents.rejection_reason(F.col("s")).alias("why")
+    ).first()
+    assert row.ok is False and row.why == "invalid UTF-8"

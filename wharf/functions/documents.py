@@ -1,10 +1,10 @@
 """Strict JSON documents as Spark variants, and typed reads of their paths.
 
 A line is accepted only when it is exactly one JSON value under strict
-rules: no duplicate object keys, no numbers with leading zeros, no text after
-the value, nothing truncated. Spark's ``try_parse_json`` already enforces the
-first rules but ignores text after the first value, so each line is also
-parsed inside two wrappers, ``[line]`` and ``{"k":line}``. Both wrappers
+rules: valid UTF-8, no duplicate object keys, no numbers with leading zeros,
+no text after the value, nothing truncated. Spark's ``try_parse_json``
+enforces the JSON rules but ignores text after the first value, so each
+line is parsed inside two wrappers, ``[line]`` and ``{"k":line}``. Both wrappers
 parse only when nothing follows the value: after a value an array accepts
 only ``,`` or ``]`` and an object only ``,"key":`` or ``}``, and no
 continuation satisfies both.
@@ -24,14 +24,14 @@ def parse_strict(text: Column) -> Column:
     """The variant of a strictly valid one-value JSON text, else NULL."""
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.k", "variant"))
+    return F.when(F.is_valid_utf8(text) & in_array.isNotNull(), F.try_variant_get(in_object, "$.k", "variant"))
 
 
 def is_strict_json(text: Column) -> Column:
-    """True when the text is exactly one strictly valid JSON value."""
+    """True when the text is valid UTF-8 and exactly one strictly valid JSON value."""
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    return in_array.isNotNull() & in_object.isNotNull()
+    return F.is_valid_utf8(text) & in_array.isNotNull() & in_object.isNotNull()
 
 
 def rejection_reason(text: Column) -> Column:
@@ -39,6 +39,7 @@ def rejection_reason(text: Column) -> Column:
     return (
         F.when(is_strict_json(text), F.lit(None).cast("string"))
         .when(text.isNull() | (F.trim(text) == ""), F.lit("empty line"))
+        .when(~F.is_valid_utf8(text), F.lit("invalid UTF-8"))
         .when(F.try_parse_json(text).isNotNull(), F.lit("text after the JSON value"))
         .when(text.rlike(_LEADING_ZERO), F.lit("number with a leading zero"))
         .when(F.get_json_object(text, "$").isNotNull(), F.lit("duplicate object key"))
