@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from functools import reduce
 
 from wharf.operators.commitlog import CommitLog, Files
+from wharf.operators.layout import spread
 
 VALID_FROM = "_valid_from"
 VALID_TO = "_valid_to"
@@ -76,17 +77,23 @@ class Database:
     def __init__(self, spark: SparkSession, root: str, default_retention_days: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: list | None = None
         if not self._log_rows():
             self._write("database", dt.datetime(1970, 1, 1), days=default_retention_days)
 
     # -- metadata log -------------------------------------------------------
+    @staticmethod
+    def _row(record: dict) -> SimpleNamespace:
+        values = {f.name: record.get(f.name) for f in META_SCHEMA.fields}
+        values["at"] = dt.datetime.fromisoformat(values["at"])
+        return SimpleNamespace(**values)
+
     def _log_rows(self) -> list:
-        rows = []
-        for record in CommitLog(self.spark, f"{self.root}/_meta").records():
-            values = {f.name: record.get(f.name) for f in META_SCHEMA.fields}
-            values["at"] = dt.datetime.fromisoformat(values["at"])
-            rows.append(SimpleNamespace(**values))
-        return rows
+        """Metadata records in order; read once, then kept up to date by this
+        handle's own writes (a database has one writer at a time)."""
+        if self._rows is None:
+            self._rows = [self._row(r) for r in CommitLog(self.spark, f"{self.root}/_meta").records()]
+        return self._rows
 
     def _write(self, kind: str, at: dt.datetime, **values) -> None:
         rows = self._log_rows()
@@ -96,7 +103,8 @@ class Database:
             raise HistoryError(f"operation time {at} is not after the previous one ({last_op})")
         record = {f.name: None for f in META_SCHEMA.fields if f.name != "seq"}
         record.update(kind=kind, at=at.isoformat(), **values)
-        CommitLog(self.spark, f"{self.root}/_meta").append(record)
+        written = CommitLog(self.spark, f"{self.root}/_meta").append(record)
+        rows.append(self._row(written))
 
     def _replay(self):
         default_days = 1
@@ -151,7 +159,7 @@ class Database:
         table_id = uuid.uuid4().hex
         op_id = uuid.uuid4().hex
         folder = f"{self.root}/tables/{table_id}/{op_id}"
-        versioned = rows.select(
+        versioned = spread(rows).select(
             "*", F.lit(at).cast("timestamp_ntz").alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO)
         )
         versioned.write.mode("overwrite").parquet(folder)

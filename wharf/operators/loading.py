@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from wharf.functions import documents, text
 from wharf.functions.time import to_local
 from wharf.operators.enrich import filter_by_keys
+from wharf.operators.layout import spread
 from wharf.operators.tables import LOAD_SCHEMA, Table
 
 # A parser maps stage lines (file_name, line_no, line, staged_at) to the same
@@ -33,20 +34,6 @@ from wharf.operators.tables import LOAD_SCHEMA, Table
 Parser = Callable[[DataFrame], DataFrame]
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Lines spread over the cluster when they arrive in too few partitions.
-
-    Parsing costs far more than moving a line, so a stage that comes in
-    fewer partitions than the cluster has cores (one small file, or a few
-    unsplittable gzip files) is redistributed round-robin first. A stage
-    read from many splits is left as it is.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def converter(data_type: T.DataType) -> Callable[[Column], Column]:
     """Strict text-to-type conversion for one column type (NULL = does not convert)."""
     if isinstance(data_type, T.LongType | T.IntegerType):
