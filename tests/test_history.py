@@ -106,12 +106,12 @@ def test_purge_and_database_default(spark, scratch, tables_dir):
 
 def test_delete_rewrites_only_the_files_it_touches(spark, scratch):
     db = Database(spark, f"{scratch}/db2")
-    rows = spark.range(0, 400, 1, 4).selectExpr("id DIV 100 AS part", "id")
+    rows = spark.range(0, 800, 1, 8).selectExpr("id DIV 100 AS part", "id")
     t = db.create_table("t", rows, T0)
     _, before = t._manifest()
-    assert len(before) == 4
+    assert len(before) == 8
     t.delete(F.col("part") == 1, T0 + dt.timedelta(minutes=1))
     _, after = t._manifest()
-    assert len(set(before) & set(after)) == 3
-    assert t.current().count() == 300
-    assert t.as_of(T0, clock=T0 + dt.timedelta(minutes=2)).count() == 400
+    assert len(set(before) & set(after)) == 7
+    assert t.current().count() == 700
+    assert t.as_of(T0, clock=T0 + dt.timedelta(minutes=2)).count() == 800
