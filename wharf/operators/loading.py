@@ -8,8 +8,8 @@ rejection with a reason, and commits in one pass:
 * one load record per file (status, lines parsed, loaded, rejected) is kept,
   so a rerun skips files already loaded unless ``force`` is set.
 
-All three come out of a single scan: parsed lines are written once,
-partitioned by outcome, and the commit points the table at each part.
+All three come out of a single scan: parsed lines are written once, without
+a sort or partitioning step, and one commit makes them visible.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from wharf.functions import documents, text
 from wharf.functions.time import to_local
 from wharf.operators.enrich import filter_by_keys
 from wharf.operators.layout import spread
-from wharf.operators.tables import LOAD_SCHEMA, Table
+from wharf.operators.tables import LOAD_SCHEMA, REJECT_REASON, Table
 
 # A parser maps stage lines (file_name, line_no, line, staged_at) to the same
 # rows plus the target's typed columns and ``_reason`` (NULL when valid).
@@ -216,10 +216,11 @@ def copy_into(
     """Load the stage's not-yet-loaded files into ``target`` (COPY INTO).
 
     The parser's typed columns are matched to the target by position. One
-    scan writes every parsed line once, partitioned by outcome: the
-    ``loaded`` part is the new data segment and the ``rejected`` part the
-    quarantine. The per-file report then reads only the file name and
-    outcome of what was written.
+    scan writes every parsed line once, unsorted and unpartitioned: loaded
+    lines with their typed columns, rejected lines with file, line number,
+    text and reason (see :mod:`wharf.operators.tables`). That one segment is
+    both the new data and the new quarantine. The per-file report then reads
+    only the file name and reason columns of what was written.
     """
     lines = pending_lines(stage, target, force)
     parsed = parser(lines)
@@ -230,35 +231,21 @@ def copy_into(
     written_rows = parsed.select(
         *[F.when(ok, F.col(f"`{c}`")).cast(f.dataType).alias(f.name) for c, f in zip(value_cols, target.schema.fields)],
         *lineage,
-        F.col("file_name"),
-        F.col("line_no"),
-        F.when(~ok, F.col("line")).alias("line"),
-        F.col("_reason").alias("reason"),
-        F.when(ok, "loaded").otherwise("rejected").alias("outcome"),
+        F.col("file_name").alias("_file_name"),
+        F.col("line_no").alias("_line_no"),
+        F.when(~ok, F.col("line")).alias("_line"),
+        F.col("_reason").alias(REJECT_REASON),
     )
     base = f"{target.root}/loads/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    written_rows.write.mode("overwrite").partitionBy("outcome").parquet(f"{base}/lines")
+    segment = f"{base}/lines"
+    written_rows.write.mode("overwrite").parquet(segment)
     spark = target.spark
-    data_path = f"{base}/lines/outcome=loaded"
-    rejects_path = f"{base}/lines/outcome=rejected"
 
-    outcomes = spark.read.schema("file_name string, outcome string").parquet(f"{base}/lines").select(
-        "file_name", F.when(F.col("outcome") == "rejected", F.lit("rejected")).alias("_reason")
+    outcomes = spark.read.schema(f"_file_name string, {REJECT_REASON} string").parquet(segment).select(
+        F.col("_file_name").alias("file_name"), F.col(REJECT_REASON).alias("_reason")
     )
     loads_path = f"{base}/files"
     file_report(outcomes).coalesce(1).write.mode("overwrite").parquet(loads_path)
 
-    target.commit(
-        "load",
-        data_path=data_path if _exists(spark, data_path) else None,
-        rejects_path=rejects_path if _exists(spark, rejects_path) else None,
-        loads_path=loads_path,
-        token=token,
-    )
-    return LoadResult(data_path, rejects_path, loads_path, spark.read.schema(LOAD_SCHEMA).parquet(loads_path))
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    target.commit("load", data_path=segment, rejects_path=segment, loads_path=loads_path, token=token)
+    return LoadResult(segment, segment, loads_path, spark.read.schema(LOAD_SCHEMA).parquet(loads_path))

@@ -57,6 +57,22 @@ REJECT_SCHEMA = T.StructType(
     ]
 )
 
+# A load writes every parsed line once, valid or not, into one segment. The
+# stored columns below sit beside the table's own; a rejected line has a
+# reason and NULL table columns, a loaded line a NULL reason. Data readers
+# keep rows without a reason, the quarantine rows with one, and Parquet
+# statistics let each skip row groups that hold none of its rows. Segments
+# from plain appends lack these columns, which then read as NULL.
+REJECT_REASON = "_reject_reason"
+STORED_REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("_file_name", T.StringType()),
+        T.StructField("_line_no", T.LongType()),
+        T.StructField("_line", T.StringType()),
+        T.StructField(REJECT_REASON, T.StringType()),
+    ]
+)
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Match a DataFrame to a schema by column position, casting each column.
@@ -157,13 +173,18 @@ class Table:
         extra = [T.StructField(name, T.StringType()) for name in self.lineage]
         return T.StructType(list(self.schema.fields) + extra)
 
-    def read_stored(self) -> DataFrame:
-        """Current rows with their lineage columns."""
-        paths = self._live("data_path")
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """The table rows (with lineage) stored in the given segments."""
         schema = self.stored_schema()
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        with_reason = T.StructType(list(schema.fields) + [T.StructField(REJECT_REASON, T.StringType())])
+        rows = self.spark.read.schema(with_reason).parquet(*paths)
+        return rows.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
+
+    def read_stored(self) -> DataFrame:
+        """Current rows with their lineage columns."""
+        return self.read_paths(self._live("data_path"))
 
     def read(self) -> DataFrame:
         """Current rows in declared column order."""
@@ -180,11 +201,14 @@ class Table:
         return self.spark.read.schema(LOAD_SCHEMA).parquet(*paths)
 
     def rejects(self) -> DataFrame:
-        """Every quarantined line of every load."""
+        """Every quarantined line of every load: file_name, line_no, line, reason."""
         paths = self._all("rejects_path")
         if not paths:
             return self.spark.createDataFrame([], REJECT_SCHEMA)
-        return self.spark.read.schema(REJECT_SCHEMA).parquet(*paths)
+        stored = self.spark.read.schema(STORED_REJECT_SCHEMA).parquet(*paths)
+        return stored.where(F.col(REJECT_REASON).isNotNull()).select(
+            *[F.col(s.name).alias(r.name) for s, r in zip(STORED_REJECT_SCHEMA.fields, REJECT_SCHEMA.fields)]
+        )
 
     def append(self, df: DataFrame, token: str | None = None, path: str | None = None) -> str:
         """Append rows matched to the schema by position; returns the segment path.

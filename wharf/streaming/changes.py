@@ -59,8 +59,7 @@ def follow_appends(
         ]
         if not paths:
             return
-        rows = source.spark.read.schema(source.stored_schema()).parquet(*paths)
-        target.append(transform(rows), token=f"{checkpoint}#{batch_id}")
+        target.append(transform(source.read_paths(paths)), token=f"{checkpoint}#{batch_id}")
 
     writer = commits(source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if query_name:
