@@ -17,6 +17,7 @@ CASES = [
     (loads.trip_load_file_report, loads.TRIP_LOAD_FILE_REPORT_SQL),
     (loads.landing_file_listing, loads.LANDING_FILE_LISTING_SQL),
     (loads.stage_listing, loads.STAGE_LISTING_SQL),
+    (loads.trip_load_rejects, loads.TRIP_LOAD_REJECTS_SQL),
 ]
 
 

@@ -126,3 +126,23 @@ SELECT file_name, max(staged_at) AS staged_at, count(*) AS n_lines FROM trip_lan
 """
 
 STAGE_LISTING_SQL = "SELECT file_path, count(*) AS n_lines FROM stage_lines GROUP BY file_path"
+
+
+def _trip_reject_reason_sql() -> str:
+    """The reject reason of one parsed line ``v`` (a list of field values)."""
+    cases = ["WHEN len(v) <> 16 THEN 'expected 16 fields, found ' || CAST(len(v) AS VARCHAR)"]
+    for i, f in enumerate(TRIP_SCHEMA.fields, start=1):
+        kind = f.dataType.simpleString()
+        if kind == "string":
+            continue
+        conv = _TYPE_SQL[kind](f"v[{i}]")
+        cases.append(f"WHEN v[{i}] IS NOT NULL AND ({conv}) IS NULL THEN 'field {i} ({f.name}) is not a valid {kind}'")
+    return "CASE " + " ".join(cases) + " END"
+
+
+TRIP_LOAD_REJECTS_SQL = f"""
+SELECT file_name, line_no, reason FROM (
+    SELECT file_name, line_no, {_trip_reject_reason_sql()} AS reason
+    FROM (SELECT file_name, line_no, {_csv_fields_sql('line')} AS v FROM trip_landing_lines))
+WHERE reason IS NOT NULL
+"""
