@@ -93,3 +93,11 @@ def test_stage_json_copy_matches_brute_force(spark, tables_dir):
     loaded = stage.stage_json_copy(spark, tables_dir).select(F.to_json("category").alias("c")).collect()
     got = sorted(_canonical(json.loads(r.c)) for r in loaded)
     assert got == expected
+
+
+def test_weather_rejects_are_exactly_the_lines_strict_json_refuses(spark, tables_dir):
+    raw = inputs.weather_stage(spark, tables_dir).select("file_name", "line_no", "line").collect()
+    refused = {(r.file_name, r.line_no) for r in raw if strict(r.line) is None}
+    rejects = weather.weather_load_rejects(spark, tables_dir).collect()
+    assert {(r.file_name, r.line_no) for r in rejects} == refused
+    assert all(r.reason for r in rejects)
