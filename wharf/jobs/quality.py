@@ -69,7 +69,9 @@ def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(c("birth_year") < EARLIEST_PLAUSIBLE_BIRTH_YEAR).alias("implausible_birth_year"),
         F.count_if(c("birth_year").isNull()).alias("null_birth_year"),
         F.count_if(c("end_station_id").isNull()).alias("null_end_station"),
-        F.count_if((c("start_station_latitude") == 0) | (c("start_station_longitude") == 0)).alias("zero_start_coordinates"),
+        F.count_if((c("start_station_latitude") == 0) | (c("start_station_longitude") == 0)).alias(
+            "zero_start_coordinates"
+        ),
         F.count_if(c("usertype").isNotNull() & ~c("usertype").isin(*USER_TYPES)).alias("nonstandard_usertype"),
         F.count_if(_untidy(c("start_station_name")) | _untidy(c("end_station_name"))).alias("untidy_station_name"),
     )

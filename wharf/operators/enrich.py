@@ -5,9 +5,12 @@ it covers, not by the size of the fact table, so it is normally broadcast.
 That bound is checked at run time: the right side is cached while it is
 counted (up to one row past the bound), and when it holds more than
 ``max_broadcast_rows`` rows the cache is dropped and the join falls back to
-a shuffle join whose keys are salted. Salting matters because a time bucket is a low-cardinality key
-(an hour of a busy day holds a large share of all trips); without salt, a
-shuffle join would send each hour to a single task.
+a shuffle join whose keys are salted. Salting matters because a time bucket
+is a low-cardinality key (an hour of a busy day holds a large share of all
+trips); without salt, a shuffle join would send each hour to a single task.
+
+:func:`filter_by_keys` applies the same rule to semi- and anti-joins against
+a set of keys, such as file names already loaded.
 """
 
 from __future__ import annotations
@@ -20,14 +23,14 @@ from wharf.functions.time import truncate
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
+DEFAULT_KEY_SALTS = 32
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; stops counting just past the bound."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-DEFAULT_KEY_SALTS = 32
-
-
 def filter_by_keys(
     rows: DataFrame,
     keys: DataFrame,
