@@ -77,10 +77,13 @@ def supplier_totals(rows: DataFrame) -> DataFrame:
 
 
 def ext_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales external table: 16 typed fields plus the order date, region and division from each file's path."""
     return define_sales_table(spark, tables_dir).read()
 
 
 def ext_sales_table_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales external table as first defined: 16 typed fields and the
+    path date, before region and division exist."""
     return define_sales_table(spark, tables_dir, with_region_division=False).read()
 
 
@@ -98,16 +101,21 @@ def ext_file_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ext_supplier_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity total and mean discount per supplier for order date
+    1996-11-30 (a path-date filter that prunes files)."""
     table = define_sales_table(spark, tables_dir)
     return supplier_totals(table.read(l_orderdate=REPORT_DATE))
 
 
 def ext_pruned_region_division_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity total and mean discount per supplier for 1996-11-30, region 4
+    and division 7, reading only matching files."""
     table = define_sales_table(spark, tables_dir)
     return supplier_totals(table.read(l_orderdate=REPORT_DATE, l_region=4, l_division=7))
 
 
 def ext_supplier_totals_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity total, mean discount and line count per order date and supplier over every file."""
     rows = define_sales_table(spark, tables_dir).read()
     return rows.groupBy("l_orderdate", "l_suppkey").agg(
         F.sum("l_quantity").cast("decimal(38,2)").alias("sum_quantity"),
@@ -117,6 +125,7 @@ def ext_supplier_totals_all_dates(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def ext_region_division_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, quantity and extended price per order date, region and division taken from the path."""
     rows = define_sales_table(spark, tables_dir).read()
     return rows.groupBy("l_orderdate", "l_region", "l_division").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -126,6 +135,7 @@ def ext_region_division_daily(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ext_orderdate_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose written order date differs from the date their file's path encodes."""
     rows = define_sales_table(spark, tables_dir).read_with_lineage()
     return rows.where(
         F.col("l_orderdate1").isNotNull() & ~F.col("l_orderdate1").eqNullSafe(F.col("l_orderdate"))
@@ -133,6 +143,7 @@ def ext_orderdate_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ext_type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that does not fit its declared type or length, and every line with the wrong field count."""
     return (
         define_sales_table(spark, tables_dir)
         .violations()

@@ -45,11 +45,13 @@ def trips_with_delete(
 
 
 def trip_delete_after_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips table's current rows after the cutoff delete."""
     _, trips, _ = trips_with_delete(spark, tables_dir, "trip_delete_after_cutoff")
     return trips.current()
 
 
 def trip_deleted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows the cutoff delete removed, recovered from the table's history."""
     _, trips, op2 = trips_with_delete(spark, tables_dir, "trip_deleted_rows")
     return trips.removed_by(op2)
 
@@ -62,31 +64,37 @@ def trip_count_before_after_delete(spark: SparkSession, tables_dir: str) -> Data
 
 
 def trip_read_at_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips table as it was 180 seconds before a clock of 00:11 (before the delete)."""
     _, trips, _ = trips_with_delete(spark, tables_dir, "trip_read_at_offset")
     return trips.at_offset(-180, clock=_minutes(11))
 
 
 def trip_read_after_delete_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips table as it was 60 seconds before a clock of 00:12 (after the delete)."""
     _, trips, _ = trips_with_delete(spark, tables_dir, "trip_read_after_delete_offset")
     return trips.at_offset(-60, clock=_minutes(12))
 
 
 def trip_read_before_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips table just before the cutoff delete, named by its operation id."""
     _, trips, op2 = trips_with_delete(spark, tables_dir, "trip_read_before_statement")
     return trips.before(op2, clock=_minutes(11))
 
 
 def trip_clone_before_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new, independent table cloned from the trips table's state before the delete."""
     db, _, op2 = trips_with_delete(spark, tables_dir, "trip_clone_before_delete")
     return db.clone("trips", "restored_trips", _minutes(15), before_op=op2).current()
 
 
 def trip_restore_by_swap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips table after its pre-delete state is cloned, swapped in by name and the old table dropped."""
     db, _, op2 = trips_with_delete(spark, tables_dir, "trip_restore_by_swap")
     return db.restore_by_swap("trips", op2, _minutes(20), scratch_name="restored_trips").current()
 
 
 def trip_restore_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips table after restoring it twice to its state before the delete."""
     _, trips, op2 = trips_with_delete(spark, tables_dir, "trip_restore_twice")
     trips.restore(op2, _minutes(20))
     trips.restore(op2, _minutes(30))

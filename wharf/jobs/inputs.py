@@ -8,6 +8,7 @@ from wharf.sources.stage import stage_from_table
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table, stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -37,4 +38,5 @@ def general_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def procedure_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded calls of the guarded-insert procedure."""
     return read_table(spark, tables_dir, "proc_calls")

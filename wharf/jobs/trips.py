@@ -16,18 +16,22 @@ SUBSET_HIGH = "2024-11-29 24:00:00.000"
 
 
 def trip_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row and column of the trips table."""
     return inputs.trips(spark, tables_dir).select(tp.TRIP_COLUMNS)
 
 
 def long_trips_over_1200(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips longer than 1200 seconds."""
     return tp.long_trips(inputs.trips(spark, tables_dir), 1200)
 
 
 def long_trips_over_1000(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips longer than 1000 seconds."""
     return tp.long_trips(inputs.trips(spark, tables_dir), 1000)
 
 
 def trip_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of rows of the trips table."""
     return tp.row_count(inputs.trips(spark, tables_dir))
 
 
@@ -39,38 +43,47 @@ def trips_one_day_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trips_per_start_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean duration per wall-clock starting hour."""
     return tp.trips_per_start_hour(inputs.trips(spark, tables_dir))
 
 
 def view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip-weather view over the input tables."""
     return tp.trip_weather_view(inputs.trips(spark, tables_dir), documents(spark, tables_dir))
 
 
 def trip_weather_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip beside every New York observation in its starting hour (NULL weather when none)."""
     return view(spark, tables_dir)
 
 
 def trip_duration_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean trip minutes and row count per rider age over the trip-weather view, largest group first."""
     return tp.duration_by_age(view(spark, tables_dir))
 
 
 def trip_duration_by_age_and_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean trip minutes and row count per rider age and weather type."""
     return tp.duration_by_age_and_weather(view(spark, tables_dir))
 
 
 def trips_by_weather_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip durations under clear sky, light snow and heavy snow, longest first."""
     return tp.trips_by_condition(view(spark, tables_dir))
 
 
 def weather_condition_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row with the view's row counts for clear sky, light snow and heavy snow."""
     return tp.condition_counts(view(spark, tables_dir))
 
 
 def trips_per_weather_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """View rows and mean trip minutes per weather type, most rows first."""
     return tp.rows_per_weather_type(view(spark, tables_dir))
 
 
 def hourly_trip_weather_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local hour, trips and mean duration beside observation count and mean temperature."""
     return tp.hourly_trip_weather_summary(inputs.trips(spark, tables_dir), documents(spark, tables_dir))
 
 

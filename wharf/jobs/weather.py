@@ -36,22 +36,27 @@ def weather_load_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's UTC time, New York wall-clock time and local hour."""
     return wx.local_time(documents(spark, tables_dir))
 
 
 def weather_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New York's observations as 16 typed columns, temperatures in Celsius."""
     return wx.flatten_city(documents(spark, tables_dir))
 
 
 def weather_flatten_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every city's observations as 16 typed columns, temperatures in Celsius."""
     return wx.flatten(documents(spark, tables_dir))
 
 
 def weather_city_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rochester's observations, warmest first, temperatures offset by 214.84."""
     return wx.city_report(documents(spark, tables_dir))
 
 
 def weather_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rochester's observations per weather type, most frequent first."""
     return wx.type_counts(documents(spark, tables_dir))
 
 

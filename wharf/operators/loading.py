@@ -53,6 +53,7 @@ def converter(data_type: T.DataType) -> Callable[[Column], Column]:
 
 
 def type_label(data_type: T.DataType) -> str:
+    """The SQL name of a Spark type, used in reject reasons."""
     return data_type.simpleString()
 
 

@@ -60,6 +60,7 @@ def weather_documents(stage: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def field(doc: Column, path: str, type_name: str) -> Column:
+    """Typed value at a JSON path of a weather document."""
     return documents.get_typed(doc, path, type_name)
 
 
