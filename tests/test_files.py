@@ -141,3 +141,23 @@ def test_commit_log_checkpoints_keep_every_record(spark, scratch):
     assert [r["n"] for r in log.records()] == list(range(12))
     names = os.listdir(f"{scratch}/log")
     assert sum(n.endswith(".checkpoint") for n in names) == 2
+
+
+def test_copy_files_into_reads_only_pending_files(spark, scratch):
+    from wharf.operators.loading import copy_files_into
+
+    write(f"{scratch}/drop/2024/a.csv", [GOOD, GOOD])
+    write(f"{scratch}/drop/2024/b.csv.gz", [GOOD, "bad"], compress=True)
+    write(f"{scratch}/drop/readme.txt", ["not a trip file"])
+    table = trips_table(spark, f"{scratch}/trips2")
+    first = copy_files_into(table, f"{scratch}/drop", TRIP_PARSER, pattern=r".*[.]csv([.]gz)?")
+    assert sorted(r.file_name for r in first.report.collect()) == ["2024/a.csv", "2024/b.csv.gz"]
+    assert table.read().count() == 3
+    assert [(r.file_name, r.line_no) for r in table.rejects().collect()] == [("2024/b.csv.gz", 2)]
+    again = copy_files_into(table, f"{scratch}/drop", TRIP_PARSER, pattern=r".*[.]csv([.]gz)?")
+    assert again.report.count() == 0 and table.read().count() == 3
+    write(f"{scratch}/drop/2025/c.csv", [GOOD])
+    copy_files_into(table, f"{scratch}/drop", TRIP_PARSER, pattern=r".*[.]csv([.]gz)?")
+    assert table.read().count() == 4
+    copy_files_into(table, f"{scratch}/drop", TRIP_PARSER, pattern=r".*[.]csv([.]gz)?", force=True)
+    assert table.read().count() == 8

@@ -28,6 +28,7 @@ from wharf.functions.time import to_local
 from wharf.operators.enrich import filter_by_keys
 from wharf.operators.layout import spread
 from wharf.operators.tables import LOAD_SCHEMA, REJECT_REASON, Table
+from wharf.sources.stage import list_objects, stage_from_paths
 
 # A parser maps stage lines (file_name, line_no, line, staged_at) to the same
 # rows plus the target's typed columns and ``_reason`` (NULL when valid).
@@ -250,3 +251,31 @@ def copy_into(
 
     target.commit("load", data_path=segment, rejects_path=segment, loads_path=loads_path, token=token)
     return LoadResult(segment, segment, loads_path, spark.read.schema(LOAD_SCHEMA).parquet(loads_path))
+
+
+def copy_files_into(
+    target: Table,
+    root: str,
+    parser: Parser,
+    pattern: str | None = None,
+    prefix: str | None = None,
+    force: bool = False,
+) -> LoadResult:
+    """Load the not-yet-loaded files under ``root`` into ``target``.
+
+    Which files to load is decided from the file listing (metadata only):
+    listed names matching ``prefix``/``pattern`` minus those recorded as
+    loaded. Only those files are then opened, so a rerun over a large,
+    mostly loaded location reads nothing it does not load. The names of the
+    files to read are metadata and go to the file source as paths.
+    """
+    spark = target.spark
+    listing = list_objects(spark, root).select("file_name")
+    if prefix:
+        listing = listing.where(F.col("file_name").startswith(prefix))
+    if pattern is not None:
+        listing = listing.where(F.col("file_name").rlike("^(?:" + pattern + ")$"))
+    if not force and target.loads_paths():
+        listing = filter_by_keys(listing, target.loads(), "file_name", keep=False)
+    names = [r.file_name for r in listing.collect()]
+    return copy_into(target, stage_from_paths(spark, root, names), parser, force=True)

@@ -82,6 +82,21 @@ def stage_from_files(
     return as_stage(raw)
 
 
+def stage_from_paths(spark: SparkSession, root: str, relative_names: list[str]) -> DataFrame:
+    """A stage over just the named files under ``root`` (names relative to it).
+
+    Used once the files to read are known from a listing, so that no other
+    file is opened and no line has to be filtered out afterwards.
+    """
+    root_uri = qualified_root(spark, root)
+    if not relative_names:
+        return stage_from_table(
+            spark.createDataFrame([], "file_name string, line_no bigint, line string"),
+        )
+    paths = [f"{root_uri}/{name}" for name in relative_names]
+    return as_stage(scan_columns(spark.read.format("text").load(paths), root_uri))
+
+
 def utc_wall_clock(instant):
     """UTC wall-clock timestamp_ntz of a zoned timestamp, whatever the session zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
