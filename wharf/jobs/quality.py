@@ -3,8 +3,9 @@
 The trips table is dirty by nature: exact repeated rows, missing and
 negative durations, implausible birth years, missing end stations, spelling
 variants. These jobs measure that, and report trips per start station and
-day, a group-by over a skewed key (one station holds a large share of all
-trips) that Spark combines map-side before the shuffle.
+day and per station pair and day, group-bys over a skewed key (one station
+holds a large share of all trips) that Spark combines map-side before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -29,6 +30,16 @@ def station_daily_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def station_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean duration per start station, end station and wall-clock
+    start day: the daily origin-destination matrix (trips without an end
+    station form their own pair)."""
+    trips = inputs.trips(spark, tables_dir)
+    return trips.groupBy("start_station_id", "end_station_id", F.to_date("starttime").alias("day")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("tripduration").alias("avg_tripduration")
+    )
+
+
 def repeated_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct rows (over ``columns``) that occur more than once, with ``copies``.
 
@@ -83,6 +94,12 @@ SELECT start_station_id, CAST(starttime AS DATE) AS day, count(*) AS trips, avg(
 FROM bike_trips GROUP BY 1, 2
 """
 
+STATION_PAIR_FLOWS_SQL = """
+SELECT start_station_id, end_station_id, CAST(starttime AS DATE) AS day, count(*) AS trips,
+       avg(tripduration) AS avg_tripduration
+FROM bike_trips GROUP BY 1, 2, 3
+"""
+
 TRIP_DUPLICATE_ROWS_SQL = f"""
 SELECT {', '.join(TRIP_COLUMNS)}, count(*) AS copies FROM bike_trips GROUP BY ALL HAVING count(*) > 1
 """
