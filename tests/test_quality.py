@@ -10,6 +10,7 @@ from wharf.jobs import quality
 CASES = [
     (quality.station_daily_trips, quality.STATION_DAILY_TRIPS_SQL),
     (quality.station_pair_flows, quality.STATION_PAIR_FLOWS_SQL),
+    (quality.station_daily_balance, quality.STATION_DAILY_BALANCE_SQL),
     (quality.trip_duplicate_rows, quality.TRIP_DUPLICATE_ROWS_SQL),
     (quality.trip_quality_report, quality.TRIP_QUALITY_REPORT_SQL),
 ]

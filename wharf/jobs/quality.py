@@ -40,6 +40,35 @@ def station_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def station_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and wall-clock day: trips leaving (by start day), trips
+    arriving (by stop day) and the net change, arrivals minus departures.
+
+    Departures and arrivals are stacked into one column of station events
+    and aggregated once, so each map task pre-aggregates both before the
+    shuffle. Trips without an end station count only as departures.
+    """
+    trips = inputs.trips(spark, tables_dir)
+    leaving = trips.select(
+        F.col("start_station_id").alias("station_id"),
+        F.to_date("starttime").alias("day"),
+        F.lit(1).alias("departed"),
+        F.lit(0).alias("arrived"),
+    )
+    arriving = trips.where(F.col("end_station_id").isNotNull()).select(
+        F.col("end_station_id").alias("station_id"),
+        F.to_date("stoptime").alias("day"),
+        F.lit(0).alias("departed"),
+        F.lit(1).alias("arrived"),
+    )
+    return (
+        leaving.unionByName(arriving)
+        .groupBy("station_id", "day")
+        .agg(F.sum("departed").alias("departures"), F.sum("arrived").alias("arrivals"))
+        .withColumn("net", F.col("arrivals") - F.col("departures"))
+    )
+
+
 def repeated_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct rows (over ``columns``) that occur more than once, with ``copies``.
 
@@ -100,6 +129,16 @@ SELECT start_station_id, end_station_id, CAST(starttime AS DATE) AS day, count(*
 FROM bike_trips GROUP BY 1, 2, 3
 """
 
+STATION_DAILY_BALANCE_SQL = """
+WITH events AS (
+    SELECT start_station_id AS station_id, CAST(starttime AS DATE) AS day, 1 AS departed, 0 AS arrived FROM bike_trips
+    UNION ALL
+    SELECT end_station_id, CAST(stoptime AS DATE), 0, 1 FROM bike_trips WHERE end_station_id IS NOT NULL)
+SELECT station_id, day, CAST(sum(departed) AS BIGINT) AS departures, CAST(sum(arrived) AS BIGINT) AS arrivals,
+       CAST(sum(arrived) - sum(departed) AS BIGINT) AS net
+FROM events GROUP BY 1, 2
+"""
+
 TRIP_DUPLICATE_ROWS_SQL = f"""
 SELECT {', '.join(TRIP_COLUMNS)}, count(*) AS copies FROM bike_trips GROUP BY ALL HAVING count(*) > 1
 """
