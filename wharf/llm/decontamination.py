@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.llm.expressions import ascii_lower, covered, matches
+from wharf.llm.tables import sized, stored
+from wharf.workspace import run_dir
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -38,15 +40,17 @@ def find_phrases(docs: DataFrame, wanted: DataFrame, rarest: int = 2, slack: int
     terms of the phrase, or all if it has fewer, stand at their offsets, each
     within ``slack`` words: 0 for exact phrases, more for proximity matches.
     """
+    folder = run_dir(docs.sparkSession, "phrases")
     terms = wanted.select("phrase", F.posexplode("phrase").alias("offset", "term"))
     tokens = docs.select("key", F.posexplode("words").alias("at", "term"))
-    counts = tokens.join(terms.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n"))
+    known = sized(stored(terms.select("term").distinct(), f"{folder}/terms"))
+    counts = tokens.select("term").join(known, "term").groupBy("term").agg(F.count("*").alias("n"))
     terms = terms.join(counts, "term", "left").groupBy("phrase").agg(
         F.slice(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "offset"))), 1, rarest).alias("rare")
     )
     # A phrase with a term that the corpus lacks cannot occur.
     terms = terms.where("rare[0].n > 0").select("phrase", F.size("rare").alias("needed"), F.explode("rare").alias("x"))
-    terms = terms.select("phrase", "needed", "x.term", "x.offset")
+    terms = sized(stored(terms.select("phrase", "needed", "x.term", "x.offset"), f"{folder}/rare"))
     places = tokens.join(terms, "term").withColumn("start", F.col("at") - F.col("offset"))
     if slack:
         near = F.sequence(F.col("start") - slack, F.col("start") + slack)
@@ -67,22 +71,29 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     (start and end of hit words, one for each occurrence). A null text has no
     words; items without an id or words are never found.
     """
-    docs = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"))
-    wanted = phrases(items.where("item_id is not null"), window)
-    by_phrase = wanted.groupBy("phrase").agg(F.collect_set("item_id").alias("items"))
-    words = docs.select("key", words_of(F.col("text")).alias("words"))
-    places = find_phrases(words, by_phrase.select("phrase"))
-    places = places.join(by_phrase, "phrase").groupBy("key").agg(F.collect_set(F.struct("start", "phrase", "items")).alias("places"))
-
-    worded = docs.select("doc_id", "key", words_of(F.col("text")).alias("words")).join(places, "key", "left")
+    folder = run_dir(docs.sparkSession, "contamination")
+    docs = docs.select("text", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"))
+    wanted = phrases(items.where("item_id is not null"), window).groupBy("phrase").agg(F.collect_set("item_id").alias("items"))
+    wanted = stored(wanted, f"{folder}/phrases")
+    words = stored(docs.select("key", words_of(F.col("text")).alias("words")), f"{folder}/words")
+    places = find_phrases(words, wanted.select("phrase")).join(wanted, "phrase")
+    places = stored(places.groupBy("key").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places")), f"{folder}/places")
+
+    held = docs.where("text is not null").join(sized(places), "key").dropDuplicates(["key"])
+    held = held.select("key", "places", words_of(F.col("text")).alias("words"))
     exact = F.filter("places", lambda x: F.slice("words", x["start"] + 1, F.size(x["phrase"])) == x["phrase"])
-    none = F.array().cast("array<struct<start:int,phrase:array<string>,items:array<string>>>")
-    found = worded.select("doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(exact, none).alias("found"))
+    found = stored(held.select(F.col("key").alias("held"), exact.alias("found")).where("size(found) > 0"), f"{folder}/found")
+
     spans = F.transform(
         "found",
         lambda x: F.struct(x["start"].cast("long").alias("start"), (x["start"] + F.size(x["phrase"])).cast("long").alias("end")),
     )
-    found = found.select(
-        "doc_id", "n_words", F.array_sort(F.array_distinct(F.flatten(F.col("found.items")))).alias("items"), F.array_sort(spans).alias("spans")
+    found = found.select("held", F.array_sort(F.array_distinct(F.flatten(F.col("found.items")))).alias("items"), F.array_sort(spans).alias("spans"))
+    counted = words.select("key", F.size("words").cast("long").alias("n_words")).join(found, F.col("key") == F.col("held"), "left")
+    return counted.select(
+        "key.doc_id",
+        "n_words",
+        F.coalesce(covered(F.col("spans")), F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"),
     )
-    return found.select("doc_id", "n_words", covered(F.col("spans")).alias("n_hit"), "items", "spans")
