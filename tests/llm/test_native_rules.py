@@ -90,6 +90,6 @@ def test_contamination(spark):
 
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "a x b".split()), (2, "a b".split()), (3, "a x y z b".split())], "key long, words array<string>")
-    wanted = spark.createDataFrame([(["a", "b"],)], "phrase array<string>")
+    wanted = spark.createDataFrame([(7, ["a", "b"])], "phrase_id long, phrase array<string>")
     assert {r.key for r in find_phrases(docs, wanted).collect()} == {2}
     assert {r.key for r in find_phrases(docs, wanted, slack=1).collect()} == {1, 2}

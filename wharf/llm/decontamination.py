@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharf.llm.expressions import ascii_lower, covered, matches
+from wharf.llm.expressions import ascii_lower, covered, let, matches
 from wharf.llm.tables import sized, stored
 from wharf.workspace import run_dir
 
@@ -33,30 +33,31 @@ def phrases(items: DataFrame, window: int) -> DataFrame:
 
 
 def find_phrases(docs: DataFrame, wanted: DataFrame, rarest: int = 2, slack: int = 0) -> DataFrame:
-    """Where the ``phrase`` arrays of ``wanted`` may begin in ``docs``: ``key``,
-    ``phrase`` and ``start``, a word position from 0.
+    """Where phrases may begin: ``key``, ``phrase_id`` and ``start``, a word
+    position from 0.
 
-    ``docs`` has a ``key`` and its ``words``. A place counts if the ``rarest``
-    terms of the phrase, or all if it has fewer, stand at their offsets, each
-    within ``slack`` words: 0 for exact phrases, more for proximity matches.
+    ``docs`` has a ``key`` and its ``words``; ``wanted`` has a ``phrase_id`` and
+    the words of the ``phrase``. A place counts if the ``rarest`` terms of the
+    phrase, or all if it has fewer, stand at their offsets, each within
+    ``slack`` words: 0 for exact phrases, more for proximity matches.
     """
     folder = run_dir(docs.sparkSession, "phrases")
-    terms = wanted.select("phrase", F.posexplode("phrase").alias("offset", "term"))
+    terms = wanted.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
     tokens = docs.select("key", F.posexplode("words").alias("at", "term"))
     known = sized(stored(terms.select("term").distinct(), f"{folder}/terms"))
     counts = tokens.select("term").join(known, "term").groupBy("term").agg(F.count("*").alias("n"))
-    terms = terms.join(counts, "term", "left").groupBy("phrase").agg(
+    terms = terms.join(counts, "term", "left").groupBy("phrase_id").agg(
         F.slice(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "offset"))), 1, rarest).alias("rare")
     )
     # A phrase with a term that the corpus lacks cannot occur.
-    terms = terms.where("rare[0].n > 0").select("phrase", F.size("rare").alias("needed"), F.explode("rare").alias("x"))
-    terms = sized(stored(terms.select("phrase", "needed", "x.term", "x.offset"), f"{folder}/rare"))
-    places = tokens.join(terms, "term").withColumn("start", F.col("at") - F.col("offset"))
+    terms = terms.where("rare[0].n > 0").select("phrase_id", F.size("rare").alias("needed"), F.posexplode("rare").alias("rank", "x"))
+    terms = terms.select("phrase_id", "needed", F.expr("shiftleft(1L, rank)").alias("bit"), "x.term", "x.offset")
+    places = tokens.join(sized(stored(terms, f"{folder}/rare")), "term").withColumn("start", F.col("at") - F.col("offset"))
     if slack:
         near = F.sequence(F.col("start") - slack, F.col("start") + slack)
         places = places.withColumn("start", F.explode(near))
-    places = places.groupBy("key", "phrase", "start").agg(F.count_distinct("offset").alias("found"), F.first("needed").alias("needed"))
-    return places.where("found = needed and start >= 0").select("key", "phrase", "start")
+    places = places.where("start >= 0").groupBy("key", "phrase_id", "start", "needed").agg(F.bit_or("bit").alias("found"))
+    return places.where("found = shiftleft(1L, needed) - 1").select("key", "phrase_id", "start")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -74,14 +75,16 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     folder = run_dir(docs.sparkSession, "contamination")
     docs = docs.select("text", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"))
     wanted = phrases(items.where("item_id is not null"), window).groupBy("phrase").agg(F.collect_set("item_id").alias("items"))
-    wanted = stored(wanted, f"{folder}/phrases")
+    wanted = stored(wanted.withColumn("phrase_id", F.xxhash64("phrase")), f"{folder}/phrases")
     words = stored(docs.select("key", words_of(F.col("text")).alias("words")), f"{folder}/words")
-    places = find_phrases(words, wanted.select("phrase")).join(wanted, "phrase")
+    places = find_phrases(words, wanted).join(sized(wanted), "phrase_id")
     places = stored(places.groupBy("key").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("places")), f"{folder}/places")
 
     held = docs.where("text is not null").join(sized(places), "key").dropDuplicates(["key"])
-    held = held.select("key", "places", words_of(F.col("text")).alias("words"))
-    exact = F.filter("places", lambda x: F.slice("words", x["start"] + 1, F.size(x["phrase"])) == x["phrase"])
+    exact = let(
+        words_of(F.col("text")),
+        lambda words: F.filter("places", lambda x: F.slice(words, x["start"] + 1, F.size(x["phrase"])) == x["phrase"]),
+    )
     found = stored(held.select(F.col("key").alias("held"), exact.alias("found")).where("size(found) > 0"), f"{folder}/found")
 
     spans = F.transform(
