@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,7 @@ def _sketch(n: int) -> Callable:
     return sketch
 
 
+@lru_cache
 def least_agreement(threshold: float, tolerance: float = TOLERANCE) -> np.ndarray:
     """For each number of compared hashes the fewest agreements that keep a pair.
 
