@@ -31,6 +31,19 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 NEVER = float("inf")
 
 
+class Paths(dict):
+    """The ids of words met before, as bytes; a new word is composed when first asked for."""
+
+    limit = 800_000
+    compose = None
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        self[word] = found = self.compose(word)
+        return found
+
+
 @dataclass
 class Transducer:
     """A compiled model. ``ranks`` orders merges (less is earlier), ``left`` and
@@ -41,11 +54,11 @@ class Transducer:
     spelled: list[bytes]
     bytes_: list[int]
     prefix: bool
-    longest: int = 0
+    begun: dict[str, bool]  # all that pieces begin with, and whether it is a piece itself
     left: dict[str, tuple] = field(default_factory=dict)
     right: dict[str, tuple] = field(default_factory=dict)
-    limit: int = 300_000
-    paths: dict[str, bytes] = field(default_factory=dict)
+    paths: Paths = field(default_factory=lambda: Paths())
+    costs: dict[tuple, float] = field(default_factory=dict)
 
     @classmethod
     def compile(cls, model: bytes) -> Transducer:
@@ -62,9 +75,11 @@ class Transducer:
         ]
         bytes_ = [i for i, p in enumerate(proto.pieces) if p.type == BYTE]
         ranks = {p: -proto.pieces[i].score for p, i in pieces.items()}
-        made = cls(pieces, ranks, spelled, bytes_, rules.add_dummy_prefix, max(map(len, pieces)))
+        begun = {p[:k]: p[:k] in pieces for p in pieces for k in range(1, len(p) + 1)}
+        made = cls(pieces, ranks, spelled, bytes_, rules.add_dummy_prefix, begun)
         for piece in pieces:
             made._chain(piece)
+        made.paths.compose = made.word_ids
         return made
 
     def merge(self, text: str, below: float = NEVER) -> list[str]:
@@ -90,8 +105,14 @@ class Transducer:
         else:
             self.left[piece] = self.right[piece] = (piece,)
 
-    def cost(self, before: str, after: str) -> float:
+    def cost(self, before: str | None, after: str) -> float:
         """0 if the border between two pieces outlives all merges, else infinite."""
+        if len(self.costs) >= self.paths.limit:
+            self.costs.clear()
+        self.costs[before, after] = cost = self._cost(before, after) if before in self.ids else 0
+        return cost
+
+    def _cost(self, before: str, after: str) -> float:
         ends, begins, ranks = self.right[before], self.left[after], self.ranks
         i, j = len(ends) - 1, len(begins) - 1
         while True:
@@ -111,15 +132,26 @@ class Transducer:
         """The pieces of a word; a character that has none stands for itself."""
         if word.startswith(SPACE * 2):  # runs of spaces tie in rank, so position decides
             return self.merge(word)
-        best: list[str | None] = [None]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+        size, begun, costs = len(word), self.begun.get, self.costs.get
+        best: list[str | None] = [None] * (size + 1)
+        for start in range(size):
+            before = best[start]
+            if start and before is None:
+                continue  # no path leads here
+            if begun(word[start]) is None:  # spelled by its bytes
+                best[start + 1] = word[start]
+                continue
+            for end in range(start + 1, size + 1):
                 arc = word[start:end]
-                if arc in self.ids and (start == 0 or best[start] and (best[start] not in self.ids or self.cost(best[start], arc) == 0)):
-                    best.append(arc)
+                whole = begun(arc)
+                if whole is None:
                     break
-            else:
-                best.append(word[end - 1] if word[end - 1] not in self.ids else None)
+                if whole and best[end] is None:
+                    cost = costs((before, arc))
+                    if cost is None:
+                        cost = self.cost(before, arc)
+                    if not cost:
+                        best[end] = arc
         path, end = [], len(word)
         while end:
             path.append(best[end])
@@ -127,21 +159,16 @@ class Transducer:
         return path[::-1]
 
     def word_ids(self, word: str) -> bytes:
-        found = self.paths.get(word)
-        if found is None:
-            if len(self.paths) >= self.limit:
-                self.paths.clear()
-            ids: list[int] = []
-            for piece in self.shortest_path(word):
-                ids += [self.ids[piece]] if piece in self.ids else [self.bytes_[b] for b in piece.encode()]
-            self.paths[word] = found = np.array(ids, np.int32).tobytes()
-        return found
+        ids: list[int] = []
+        for piece in self.shortest_path(word):
+            ids += [self.ids[piece]] if piece in self.ids else [self.bytes_[b] for b in piece.encode()]
+        return np.array(ids, np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if text and self.prefix:
             text = " " + text
         words = WORDS.findall(text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self.word_ids, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.paths.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.spelled.__getitem__, ids))

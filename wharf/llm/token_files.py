@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wharf.llm.files import read_files, write_files
-from wharf.llm.hashing import utf8
+from wharf.llm.hashing import pieces, utf8
 from wharf.llm.packing import part_count
 
 MAGIC = b"TOKR"
@@ -39,7 +39,9 @@ _WORD = np.uint64(32)
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and their frequencies, scaled to sum to 2 ** SCALE, each at least 1."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     share = np.maximum(1, counts * ((1 << SCALE) - len(counts)) // max(counts.sum(), 1))
     if len(share):
         share[np.argmax(share)] += (1 << SCALE) - share.sum()
@@ -55,8 +57,8 @@ def encode_block(places: np.ndarray, freq: np.ndarray, start: np.ndarray) -> tup
         full = x >= f << np.uint64(63 - SCALE)
         words.append(x[full].astype(np.uint32))
         x = np.where(full, x >> _WORD, x)
-        turns, rest = np.divmod(x, f)
-        state[: len(place)] = (turns << np.uint64(SCALE)) + rest + start[place]
+        turns = x // f
+        state[: len(place)] = (turns << np.uint64(SCALE)) + x - turns * f + start[place]
     return state, np.concatenate(words[::-1])
 
 
@@ -78,7 +80,9 @@ def decode_block(n: int, state: np.ndarray, words: np.ndarray, freq: np.ndarray,
 def encode_file(docs: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
     symbols, freq = frequency_table(ids)
     start = np.cumsum(freq) - freq
-    places = np.searchsorted(symbols, ids)
+    place_of = np.zeros(int(symbols[-1]) + 1 if len(symbols) else 0, np.int32)
+    place_of[symbols] = np.arange(len(symbols))
+    places = place_of[ids]
     parts = [
         MAGIC, np.array([len(docs), -(-len(ids) // BLOCK), len(symbols)], "<u8").tobytes(),
         docs.astype("<i8").tobytes(), sizes.astype("<u8").tobytes(), symbols.astype("<u4").tobytes(), freq.astype("<u4").tobytes(),
@@ -121,28 +125,46 @@ def decode_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space and the word after it: a byte-level tokenizer never joins two of these.
 PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+SPACED = re.compile(f" [^{SPACE}]+")
 
 
-class CachedTokenizer(dict):
-    """Ids of a piece of text as bytes, kept for the next time it comes up."""
+class CachedTokenizer:
+    """A tokenizer that keeps the ids of pieces of text for when they come up again."""
 
-    def __init__(self, definition: str, limit: int = 300_000):
-        self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
+    def __init__(self, definition: str, limit: int = 400_000):
+        self.tokenizer, self.limit, self.known = Tokenizer.from_str(definition), limit, {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        self[piece] = found = self.whole(piece)
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self.whole(text)
-        return b"".join(map(self.__getitem__, PIECES.findall(text)))
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
+
+    def ids_of(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words that each begin with their only space, many as one text."""
+        for a in range(0, len(words), 1000):
+            some = words[a : a + 1000]
+            ids = np.frombuffer(self.ids_of(["".join(some)])[0], np.uint32)
+            cuts = np.flatnonzero(self.opens[ids]).tolist()
+            if len(cuts) == len(some):
+                self.known.update(zip(some, [ids[i:j].tobytes() for i, j in zip(cuts, [*cuts[1:], len(ids)])]))
+            else:
+                self.known.update(zip(some, self.ids_of(some)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as bytes. Texts that spell a special token are
+        given to the tokenizer whole."""
+        whole = [any(s in text for s in self.special) for text in texts]
+        parts = [[text] if w else PIECES.findall(text) for text, w in zip(texts, whole)]
+        if len(self.known) >= self.limit:
+            self.known.clear()
+        new = set().union(*parts).difference(self.known)
+        words = [x for x in new if SPACED.fullmatch(x)]
+        self.learn(words)
+        new = list(new.difference(words))
+        self.known.update(zip(new, self.ids_of(new)))
+        return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
 
 @lru_cache(maxsize=2)
@@ -157,7 +179,9 @@ def _files(definition: str, end_id: int) -> Callable:
         docs, ids = [], []
         for batch in batches:
             docs += batch["doc"].to_pylist()
-            ids += [tokenizer.encode(text.decode()) + end for text in utf8(batch["text"])]
+            texts = utf8(batch["text"])
+            for run in pieces(texts):
+                ids += [x + end for x in tokenizer.encode([text.decode() for text in texts[run]])]
         if docs:
             sizes = np.array([len(x) // 4 for x in ids])
             data = encode_file(np.array(docs), sizes, np.frombuffer(b"".join(ids), np.uint32))

@@ -50,7 +50,7 @@ def archive(records: list[bytes]) -> bytes:
     """Records as one archive, with a dictionary learned from the first of them
     if they are enough to learn from."""
     try:
-        dictionary = zstandard.train_dictionary(32 << 10, [r[:8192] for r in records[:400]])
+        dictionary = zstandard.train_dictionary(16 << 10, [r[:4096] for r in records[:200]])
     except zstandard.ZstdError:
         dictionary = None
     compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress
