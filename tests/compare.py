@@ -15,7 +15,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return value
     if isinstance(value, decimal.Decimal):
         return value.normalize()
     if isinstance(value, pd.Timestamp):
@@ -68,7 +68,7 @@ def _close(x, y) -> bool:
         return False
     for a, b in zip(x, y):
         if isinstance(a, float) or isinstance(b, float):
-            if a is None or b is None or not math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6):
+            if a is None or b is None or not math.isclose(float(a), float(b), rel_tol=1e-9):
                 return False
         elif a != b:
             return False

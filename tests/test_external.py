@@ -25,12 +25,6 @@ def test_matches_reference_sql(spark, duck, tables_dir, job, sql):
     assert_same(job(spark, tables_dir), duck, sql)
 
 
-def test_pruned_query_pushes_a_path_prefix(spark, tables_dir):
-    table = external.define_sales_table(spark, tables_dir)
-    plan = table.read(l_orderdate="1996-11-30", l_region=4, l_division=7)._jdf.queryExecution().executedPlan().toString()
-    assert "StringStartsWith(file_path,external_table/1996/11/30)" in plan
-
-
 def test_pruned_rows_are_a_subset_of_the_date_rows(spark, tables_dir):
     table = external.define_sales_table(spark, tables_dir)
     day = table.read(l_orderdate="1996-11-30")

@@ -91,7 +91,6 @@ def test_external_table_over_files_prunes_by_path(spark, scratch):
         path_columns=[PathColumn("d", 7, 10, T.DateType()), PathColumn("r", 23, 1, T.LongType())],
         order=["k", "q", "d", "r"],
         index_root=f"{scratch}/index",
-        location="sales/",
     )
     table.refresh()
     assert table.read().count() == 8
@@ -132,6 +131,32 @@ def test_declared_lengths_and_types_are_enforced_on_write(spark, scratch):
     assert [tuple(r) for r in table.read().collect()] == [("A", 1)]
 
 
+def test_filtered_reads_find_files_in_any_folder(spark, scratch):
+    write(f"{scratch}/ext/sales/1996/11/02/data_1.csv", ["1,1.50"])
+    write(f"{scratch}/ext/store/1996/11/02/data_1.csv", ["2,1.50"])
+    table = ExternalTable(
+        spark=spark,
+        source=lines_from_files(spark, f"{scratch}/ext"),
+        fields=[FieldColumn("k", 1, T.LongType())],
+        path_columns=[PathColumn("d", 7, 10, T.DateType())],
+        order=["k", "d"],
+        index_root=f"{scratch}/index",
+    )
+    table.refresh()
+    assert sorted(r.k for r in table.read(d="1996-11-02").collect()) == sorted(r.k for r in table.read().collect()) == [1, 2]
+
+
+def test_commit_with_a_late_clock_is_read(spark, scratch, monkeypatch):
+    from wharf.operators import commitlog
+
+    log = commitlog.CommitLog(spark, f"{scratch}/late", checkpoint_every=3)
+    for i in range(4):
+        log.append({"n": i})
+    monkeypatch.setattr(commitlog.time, "time_ns", lambda: 5)
+    log.append({"n": 99})
+    assert [r["n"] for r in log.records()] == [99, 0, 1, 2, 3]
+
+
 def test_commit_log_checkpoints_keep_every_record(spark, scratch):
     from wharf.operators.commitlog import CommitLog
 

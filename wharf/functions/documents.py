@@ -77,6 +77,7 @@ def get_typed(doc: Column, path: str, type_name: str) -> Column:
 
 def document_time_utc(doc: Column, path: str = "$.time") -> Column:
     """UTC wall-clock time at a JSON path holding epoch seconds or ISO-8601 text."""
-    seconds = F.try_variant_get(doc, path, "decimal(38,6)")
+    flag = F.schema_of_variant(F.try_variant_get(doc, path, "variant")) == "BOOLEAN"
+    seconds = F.when(~flag, F.try_variant_get(doc, path, "decimal(38,6)"))
     text = F.try_variant_get(doc, path, "string")
     return F.when(seconds.isNotNull(), epoch_seconds_to_utc(seconds)).otherwise(iso_text_to_utc(text))

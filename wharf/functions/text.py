@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field as written, after its leading comma: a quoted field (doubled
-# quotes inside) or a run of characters without a comma. The line gets a
-# comma in front, so every match is non-empty and an empty first field is
-# kept. Matching fields one after another is linear in the line length.
-_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+# One CSV field as written, after its leading comma: stretches without commas
+# or quotes, quoted stretches, and a quote that is never closed, which counts as
+# an ordinary character. The line gets a comma in front, so every match is
+# non-empty and an empty first field is kept. Nothing between commas is dropped,
+# and possessive repeats keep long fields linear and off the stack.
+_FIELD = ',((?:[^,"]++|"[^"]*+"|")*+)'
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"

@@ -7,11 +7,18 @@ so results do not depend on ``spark.sql.session.timeZone``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]{1,9})?)?)(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+
+
+def wall_clock(value: dt.datetime | str) -> Column:
+    """A timestamp_ntz literal that reads the same in every session zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def hour_bucket(ts: Column) -> Column:
@@ -42,9 +49,10 @@ def to_local(ts: Column, source_zone: str = "UTC", target_zone: str = "America/N
 def epoch_seconds_to_utc(seconds: Column) -> Column:
     """UTC wall-clock timestamp_ntz of a number of seconds since 1970-01-01 UTC.
 
-    Fractions of a second are kept to the microsecond.
+    Fractions of a second are kept to the microsecond; numbers beyond the
+    range of timestamps give NULL.
     """
-    micros = (seconds.try_cast("decimal(38,6)") * F.lit(1000000)).try_cast("bigint")
+    micros = F.try_multiply(seconds.try_cast("decimal(38,6)"), F.lit(1000000)).try_cast("bigint")
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 

@@ -16,7 +16,6 @@ from wharf.jobs import inputs
 from wharf.operators.external import ExternalTable, FieldColumn, PathColumn, lines_from_table
 from wharf.workspace import run_dir
 
-LOCATION = "external_table/"
 PRICE = T.DecimalType(12, 2)
 
 # The 16 positional fields of an order line and their declared types/lengths.
@@ -55,7 +54,6 @@ def define_sales_table(spark: SparkSession, tables_dir: str, with_region_divisio
         path_columns=[ORDER_DATE],
         order=list(INITIAL_ORDER),
         index_root=f"{run_dir(spark, 'ext_sales')}/file_index",
-        location=LOCATION,
     )
     table.refresh()
     if with_region_division:
@@ -70,7 +68,7 @@ def supplier_totals(rows: DataFrame) -> DataFrame:
         rows.groupBy("l_suppkey")
         .agg(
             F.sum("l_quantity").cast("decimal(38,2)").alias("sum_quantity"),
-            F.avg("l_discount").cast("double").alias("avg_discount"),
+            F.try_divide(F.sum("l_discount").cast("double"), F.count("l_discount").cast("double")).alias("avg_discount"),
         )
         .drop("l_suppkey")
     )
@@ -119,7 +117,7 @@ def ext_supplier_totals_all_dates(spark: SparkSession, tables_dir: str) -> DataF
     rows = define_sales_table(spark, tables_dir).read()
     return rows.groupBy("l_orderdate", "l_suppkey").agg(
         F.sum("l_quantity").cast("decimal(38,2)").alias("sum_quantity"),
-        F.avg("l_discount").cast("double").alias("avg_discount"),
+        F.try_divide(F.sum("l_discount").cast("double"), F.count("l_discount").cast("double")).alias("avg_discount"),
         F.count(F.lit(1)).alias("lines"),
     )
 

@@ -108,9 +108,7 @@ class ExternalTable:
     """Typed view over staged delimited files, refreshed on request.
 
     ``source`` gives the stage's current lines and file listing (see
-    :func:`lines_from_table` and :func:`lines_from_files`); ``location`` is
-    the path prefix every file shares, used to derive literal prefixes for
-    pruning. ``order`` lists all column names in
+    :func:`lines_from_table` and :func:`lines_from_files`). ``order`` lists all column names in
     output order (field and path columns interleaved as declared).
     """
 
@@ -120,7 +118,6 @@ class ExternalTable:
     path_columns: list[PathColumn]
     order: list[str]
     index_root: str
-    location: str = ""
     _index_path: str | None = field(default=None, init=False)
 
     def add_path_column(self, column: PathColumn, after: str | None = None) -> None:
@@ -147,7 +144,7 @@ class ExternalTable:
         longest literal path prefix those values determine."""
         by_name = {c.name: c for c in self.path_columns}
         predicate = F.lit(True)
-        known: dict[int, str] = {i + 1: ch for i, ch in enumerate(self.location)}
+        known: dict[int, str] = {}
         for name, value in values.items():
             column = by_name[name]
             predicate = predicate & (column.expr(F.col("file_name")) == F.lit(value))

@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 
 from functools import reduce
 
+from wharf.functions.time import wall_clock
 from wharf.operators.commitlog import CommitLog, Files
 from wharf.operators.layout import spread
 
@@ -160,7 +161,7 @@ class Database:
         op_id = uuid.uuid4().hex
         folder = f"{self.root}/tables/{table_id}/{op_id}"
         versioned = spread(rows).select(
-            "*", F.lit(at).cast("timestamp_ntz").alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO)
+            "*", wall_clock(at).alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO)
         )
         versioned.write.mode("overwrite").parquet(folder)
         files = Files(self.spark)
@@ -266,13 +267,13 @@ class HistoryTable:
     @staticmethod
     def visible_at(ts) -> Column:
         """Rows visible at ``ts``: a change made exactly at ``ts`` is visible."""
-        t = F.lit(ts).cast("timestamp_ntz")
+        t = wall_clock(ts)
         return (F.col(VALID_FROM) <= t) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > t))
 
     @staticmethod
     def visible_before(ts) -> Column:
         """Rows visible just before a change made at ``ts``."""
-        t = F.lit(ts).cast("timestamp_ntz")
+        t = wall_clock(ts)
         return (F.col(VALID_FROM) < t) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= t))
 
     def current(self) -> DataFrame:
@@ -307,7 +308,7 @@ class HistoryTable:
         """Rows that operation ``op_id`` removed (closed at its time)."""
         at = self.op_time(op_id)
         snap = self.snapshot()
-        t = F.lit(at).cast("timestamp_ntz")
+        t = wall_clock(at)
         return snap.where((F.col(VALID_TO) == t) & (F.col(VALID_FROM) < t)).select(self._data_columns(snap))
 
     def count_at_and_now(self, ts: dt.datetime, clock: dt.datetime, names=("before", "now")) -> DataFrame:
@@ -356,7 +357,7 @@ class HistoryTable:
     def delete(self, predicate: Column, at: dt.datetime) -> str:
         """Close current rows where ``predicate`` is true (NULL keeps the row);
         returns the operation id. Only files holding such rows are rewritten."""
-        t = F.lit(at).cast("timestamp_ntz")
+        t = wall_clock(at)
         hit = F.col(VALID_TO).isNull() & F.coalesce(predicate, F.lit(False))
         return self._change(
             "delete", at, hit, lambda rows: rows.withColumn(VALID_TO, F.when(hit, t).otherwise(F.col(VALID_TO)))
@@ -366,7 +367,7 @@ class HistoryTable:
         """Add rows, current from ``at``, as new files."""
         new = rows.select(
             *self._data_columns(self.snapshot()),
-            F.lit(at).cast("timestamp_ntz").alias(VALID_FROM),
+            wall_clock(at).alias(VALID_FROM),
             F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
         )
         return self._change("append", at, added=new)
@@ -382,7 +383,7 @@ class HistoryTable:
         before_at = self.op_time(op_id)
         self._check_readable(before_at, at)
         snap = self.snapshot()
-        t = F.lit(at).cast("timestamp_ntz")
+        t = wall_clock(at)
         was_visible = self.visible_before(before_at)
         is_current = F.col(VALID_TO).isNull()
         stale = is_current & ~was_visible
@@ -402,5 +403,5 @@ class HistoryTable:
         files holding such versions are rewritten); later reads before the
         horizon fail."""
         horizon = clock - dt.timedelta(days=self.retention_days())
-        expired = F.col(VALID_TO).isNotNull() & (F.col(VALID_TO) <= F.lit(horizon).cast("timestamp_ntz"))
+        expired = F.col(VALID_TO).isNotNull() & (F.col(VALID_TO) <= wall_clock(horizon))
         return self._change("purge", clock, expired, lambda rows: rows.where(~expired), other=horizon.isoformat())

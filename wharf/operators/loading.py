@@ -159,8 +159,10 @@ def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def rejects_of(parsed: DataFrame) -> DataFrame:
-    """file_name, line_no, reason for every line the parser refuses."""
-    return parsed.where(F.col("_reason").isNotNull()).select("file_name", "line_no", F.col("_reason").alias("reason"))
+    """file_name, line_no, reason for every line the parser refuses; a generator,
+    like :func:`valid_rows`, so that each line is parsed once."""
+    refused = F.struct("file_name", "line_no", F.col("_reason").alias("reason"))
+    return parsed.select(F.inline(F.when(F.col("_reason").isNotNull(), F.array(refused))))
 
 
 def file_report(parsed: DataFrame) -> DataFrame:
@@ -247,7 +249,7 @@ def copy_into(
         F.col("_file_name").alias("file_name"), F.col(REJECT_REASON).alias("_reason")
     )
     loads_path = f"{base}/files"
-    file_report(outcomes).coalesce(1).write.mode("overwrite").parquet(loads_path)
+    file_report(outcomes).write.mode("overwrite").parquet(loads_path)
 
     target.commit("load", data_path=segment, rejects_path=segment, loads_path=loads_path, token=token)
     return LoadResult(segment, segment, loads_path, spark.read.schema(LOAD_SCHEMA).parquet(loads_path))

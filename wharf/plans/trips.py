@@ -59,13 +59,10 @@ def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
 
 def started_between(trips: DataFrame, low_text: str, high_text: str) -> DataFrame:
     """Trips whose starttime lies between two bounds written as text, both
-    included; an hour of 24 in a bound means midnight of the next day."""
-    bounds = trips.sparkSession.range(1).select(
-        timestamp_or_null(F.lit(low_text)).alias("lo"), timestamp_or_null(F.lit(high_text)).alias("hi")
-    ).first()
-    if bounds.lo is None or bounds.hi is None:
-        raise ValueError(f"unreadable bound: {low_text!r} or {high_text!r}")
-    return trips.where(F.col("starttime").between(F.lit(bounds.lo), F.lit(bounds.hi)))
+    included; an hour of 24 in a bound means midnight of the next day. An
+    unreadable bound leaves no trips."""
+    low, high = timestamp_or_null(F.lit(low_text)), timestamp_or_null(F.lit(high_text))
+    return trips.where(F.col("starttime").between(low, high))
 
 
 def duration_and_age(trips: DataFrame, reference_year: int = AGE_REFERENCE_YEAR) -> DataFrame:

@@ -21,7 +21,7 @@ WEATHER_SCHEMA = T.StructType(
 
 LOCAL_ZONE = "America/New_York"
 KELVIN_OFFSET = 273.15  # kelvin to Celsius
-REPORT_OFFSET = 214.84  # the offset used by the city report, as the lab applies it
+REPORT_OFFSET = 214.84  # the offset used by the city report, kept for continuity with earlier reports
 FOCUS_CITY_ID = 5128638  # New York, the city joined to trips
 REPORT_CITY_NAME = "Rochester"
 
