@@ -63,3 +63,12 @@ def test_change_feed_ignores_log_checkpoints(spark, scratch):
     log.append({"kind": "create", "token": "extra"})
     follow_appends(source, target, lambda rows: rows, f"{scratch}/ckpt2").awaitTermination()
     assert sorted(r.tripduration for r in target.read().collect()) == [0, 1, 2]
+
+
+def test_change_feed_passes_a_replayed_append_once(spark, scratch):
+    source = create_table(spark, f"{scratch}/src3", tp.AGE_SCHEMA)
+    target = create_table(spark, f"{scratch}/dst3", tp.AGE_SCHEMA)
+    for _ in range(2):
+        source.append(spark.createDataFrame([(1, 30), (2, 40)], tp.AGE_SCHEMA), token="again")
+    follow_appends(source, target, lambda rows: rows, f"{scratch}/ckpt3").awaitTermination()
+    assert source.read().count() == target.read().count() == 2

@@ -57,6 +57,9 @@ def follow_appends(
             .orderBy("seq")
             .collect()
         ]
+        # The log folder still holds commits that replayed a token; the table does not count them.
+        counted = {record.data_path for record in source.log()} if paths else set()
+        paths = [path for path in paths if path in counted]
         if not paths:
             return
         target.append(transform(source.read_paths(paths)), token=f"{checkpoint}#{batch_id}")
