@@ -135,9 +135,10 @@ def ext_region_division_daily(spark: SparkSession, tables_dir: str) -> DataFrame
 def ext_orderdate_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines whose written order date differs from the date their file's path encodes."""
     rows = define_sales_table(spark, tables_dir).read_with_lineage()
-    return rows.where(
-        F.col("l_orderdate1").isNotNull() & ~F.col("l_orderdate1").eqNullSafe(F.col("l_orderdate"))
-    ).select(F.col("file_name").alias("file_path"), "line_no", "l_orderdate1", "l_orderdate")
+    differs = F.col("l_orderdate1").isNotNull() & ~F.col("l_orderdate1").eqNullSafe(F.col("l_orderdate"))
+    found = F.struct(F.col("file_name").alias("file_path"), "line_no", "l_orderdate1", "l_orderdate")
+    # A generator, since a filter would make Spark parse every line twice.
+    return rows.select(F.inline(F.when(differs, F.array(found))))
 
 
 def ext_type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
