@@ -5,8 +5,9 @@ with one in front), the pieces, and a fallback that spells any other character
 by its bytes. Composed with a text they form a lattice whose arcs are pieces.
 In a merge-trained (BPE) model an arc may follow another at no cost if merging
 by rank keeps the border between them, and at infinite cost otherwise. Exactly
-one path is then finite, so the shortest path in the tropical semiring is what
-merging would give, found from left to right with one best arc per position.
+one path to each position is then finite, so the shortest path in the tropical
+semiring is what merging would give. The search tries long pieces first and
+never enters a position again from which the end was out of reach.
 
 No piece spans the border of two words, so each word is composed alone and its
 path is kept for the next time the word comes up.
@@ -34,7 +35,7 @@ NEVER = float("inf")
 class Paths(dict):
     """The ids of words met before, as bytes; a new word is composed when first asked for."""
 
-    limit = 800_000
+    limit = 300_000
     compose = None
 
     def __missing__(self, word: str) -> bytes:
@@ -77,8 +78,6 @@ class Transducer:
         ranks = {p: -proto.pieces[i].score for p, i in pieces.items()}
         begun = {p[:k]: p[:k] in pieces for p in pieces for k in range(1, len(p) + 1)}
         made = cls(pieces, ranks, spelled, bytes_, rules.add_dummy_prefix, begun)
-        for piece in pieces:
-            made._chain(piece)
         made.paths.compose = made.word_ids
         return made
 
@@ -109,10 +108,13 @@ class Transducer:
         """0 if the border between two pieces outlives all merges, else infinite."""
         if len(self.costs) >= self.paths.limit:
             self.costs.clear()
-        self.costs[before, after] = cost = self._cost(before, after) if before in self.ids else 0
+        known = before in self.ids and after in self.ids
+        self.costs[before, after] = cost = self._cost(before, after) if known else 0
         return cost
 
     def _cost(self, before: str, after: str) -> float:
+        self._chain(before)
+        self._chain(after)
         ends, begins, ranks = self.right[before], self.left[after], self.ranks
         i, j = len(ends) - 1, len(begins) - 1
         while True:
@@ -132,31 +134,40 @@ class Transducer:
         """The pieces of a word; a character that has none stands for itself."""
         if word.startswith(SPACE * 2):  # runs of spaces tie in rank, so position decides
             return self.merge(word)
-        size, begun, costs = len(word), self.begun.get, self.costs.get
-        best: list[str | None] = [None] * (size + 1)
-        for start in range(size):
-            before = best[start]
-            if start and before is None:
-                continue  # no path leads here
-            if begun(word[start]) is None:  # spelled by its bytes
-                best[start + 1] = word[start]
-                continue
-            for end in range(start + 1, size + 1):
-                arc = word[start:end]
-                whole = begun(arc)
-                if whole is None:
+        path, at, costs, closed = [], 0, self.costs.get, set()
+        before, todo = None, [self.arcs(word, 0)]
+        while at < len(word):
+            arcs = todo[-1]
+            while arcs:
+                arc = arcs.pop()
+                if at + len(arc) in closed:
+                    continue
+                cost = costs((before, arc))
+                if cost is None:
+                    cost = self.cost(before, arc)
+                if not cost:
+                    path.append(arc)
+                    at += len(arc)
+                    todo.append(self.arcs(word, at))
                     break
-                if whole and best[end] is None:
-                    cost = costs((before, arc))
-                    if cost is None:
-                        cost = self.cost(before, arc)
-                    if not cost:
-                        best[end] = arc
-        path, end = [], len(word)
-        while end:
-            path.append(best[end])
-            end -= len(best[end])
-        return path[::-1]
+            else:  # no way on from here
+                closed.add(at)
+                todo.pop()
+                at -= len(path.pop())
+            before = path[-1] if path else None
+        return path
+
+    def arcs(self, word: str, start: int) -> list[str]:
+        """The pieces that begin at ``start``, the longest last, or else the character there."""
+        found, begun = [], self.begun.get
+        for end in range(start + 1, len(word) + 1):
+            arc = word[start:end]
+            whole = begun(arc)
+            if whole is None:
+                break
+            if whole:
+                found.append(arc)
+        return found or [word[start : start + 1]]
 
     def word_ids(self, word: str) -> bytes:
         ids: list[int] = []
@@ -201,6 +212,9 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([compiled(model).decode(x.values.to_pylist() if x.is_valid else []) for x in column], pa.string())
+        column = column.fill_null([])
+        values = column.flatten().to_numpy(zero_copy_only=False)
+        bounds = np.cumsum([0, *column.value_lengths().to_pylist()]).tolist()
+        return pa.array([compiled(model).decode(values[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string())
 
     return decode(ids)
