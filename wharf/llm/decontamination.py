@@ -69,7 +69,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``,
     ``items`` (the ``item_id`` of items found, as sorted strings) and ``spans``
-    (start and end of hit words, one for each occurrence). A null text has no
+    (start and end of hit words, one for each occurrence), and ``text_key``, the
+    xxhash64 of the text, which tells apart rows with equal ids. A null text has no
     words; items without an id or words are never found.
     """
     folder = run_dir(docs.sparkSession, "contamination")
@@ -99,4 +100,5 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         F.coalesce(covered(F.col("spans")), F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"),
+        F.col("key.text").alias("text_key"),
     )

@@ -180,7 +180,8 @@ def join_similar(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFra
     Returns one row per input row: ``doc_id``; ``class_id``, the least
     ``doc_id`` with the same n-grams; ``n_links``, how many other classes are
     similar to it; and ``group_id``, the least ``doc_id`` that chains of links
-    lead to. A text of fewer than ``n`` words has one n-gram of all of them. A
+    lead to; ``leads``, true for one text of each group; and ``text_key``, the
+    xxhash64 of the text, which tells apart rows with equal ids. A text of fewer than ``n`` words has one n-gram of all of them. A
     text without words is like no other: its class and group are itself. A null
     ``doc_id`` is returned as null and never names a class that has other ids.
     """
@@ -226,16 +227,25 @@ def join_similar(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFra
 
     groups = components(found.select("grams", "root")).withColumnRenamed("node", "grams")
     links = found.groupBy("grams").agg(F.sum("n_links").alias("n_links"))
-    classes = classes.select("grams", F.col("first.doc").alias("class_id")).join(links, "grams", "left").join(groups, "grams", "left")
+    classes = classes.select("grams", "first").join(links, "grams", "left").join(groups, "grams", "left")
     classes = classes.withColumn("component", F.coalesce("component", "grams"))
-    least = classes.groupBy("component").agg(F.min("class_id").alias("group_id"))
-    classes = classes.join(least, "component").select("grams", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "group_id")
+    least = classes.groupBy("component").agg(F.min("first").alias("least"))
+    classes = classes.join(least, "component").select(
+        "grams",
+        F.col("first.doc").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.col("least.doc").alias("group_id"),
+        F.col("least.text_key").alias("lead_key"),
+    )
     worded = sketches.select("doc", "text_key", "grams").distinct().join(classes, "grams").drop("grams")
     worded = worded.withColumnRenamed("doc", "id").withColumnRenamed("text_key", "key")
     same = F.col("doc").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    leads = F.col("doc").eqNullSafe(F.col("group_id")) & (F.col("text_key") == F.col("lead_key"))
     return docs.drop("text").join(worded, same, "left").select(
         F.col("doc").alias("doc_id"),
         F.coalesce("class_id", "doc").alias("class_id"),
         F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         F.coalesce("group_id", "doc").alias("group_id"),
+        (F.col("lead_key").isNull() | leads).alias("leads"),
+        "text_key",
     )
