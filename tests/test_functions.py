@@ -121,8 +121,7 @@ def test_time_helpers_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
-@pytest.mark.parametrize("rows", [0, 10_000_000])
-def test_bucket_join_salted_and_broadcast_agree(spark, rows):
+def test_bucket_join(spark):
     from wharf.operators.enrich import bucket_join
 
     left = spark.createDataFrame(
@@ -133,18 +132,17 @@ def test_bucket_join_salted_and_broadcast_agree(spark, rows):
         [(dt.datetime(2024, 1, 1, 10, 0), "a"), (dt.datetime(2024, 1, 1, 10, 30), "b"), (dt.datetime(2024, 1, 1, 11), "c")],
         "obs timestamp_ntz, w string",
     )
-    got = sorted(tuple(r) for r in bucket_join(left, right, "ts", "obs", max_broadcast_rows=rows).select("id", "w").collect())
+    got = sorted(tuple(r) for r in bucket_join(left, right, "ts", "obs").select("id", "w").collect())
     assert got == [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, None), (4, None)]
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_filter_by_keys_salted_and_broadcast_agree(spark, limit):
+def test_filter_by_keys(spark):
     from wharf.operators.enrich import filter_by_keys
 
     rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4)], "k string, v bigint")
     keys = spark.createDataFrame([("a",), ("c",), ("c",), (None,)], "k string")
-    kept = sorted((tuple(r) for r in filter_by_keys(rows, keys, "k", True, limit).collect()), key=str)
-    dropped = sorted((tuple(r) for r in filter_by_keys(rows, keys, "k", False, limit).collect()), key=str)
+    kept = sorted((tuple(r) for r in filter_by_keys(rows, keys, "k", True).collect()), key=str)
+    dropped = sorted((tuple(r) for r in filter_by_keys(rows, keys, "k", False).collect()), key=str)
     assert kept == [("a", 1), ("a", 1), ("c", 4)]
     assert sorted(dropped, key=str) == sorted([("b", 2), (None, 3)], key=str)
 

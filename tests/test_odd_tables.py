@@ -6,7 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tests import test_external, test_history, test_loads, test_procedures_stage, test_quality, test_tasks
+from tests import test_external, test_fleet_and_edits, test_history, test_loads, test_procedures_stage, test_quality, test_tasks
 from tests import test_trip_queries
 from tests.compare import assert_same
 from tests.conftest import TABLES, data_dir
@@ -19,6 +19,7 @@ CASES = [
     *test_procedures_stage.CASES,
     *test_tasks.CASES,
     *test_quality.CASES,
+    *test_fleet_and_edits.CASES,
 ]
 
 

@@ -34,11 +34,10 @@ def is_strict_json(text: Column) -> Column:
     return F.is_valid_utf8(text) & in_array.isNotNull() & in_object.isNotNull()
 
 
-def rejection_reason(text: Column) -> Column:
-    """Short reason why a text is not one strict JSON value (NULL when it is)."""
+def refusal(text: Column) -> Column:
+    """Short reason why a text that :func:`parse_strict` refuses is not one strict JSON value."""
     return (
-        F.when(is_strict_json(text), F.lit(None).cast("string"))
-        .when(text.isNull() | (F.trim(text) == ""), F.lit("empty line"))
+        F.when(text.isNull() | (F.trim(text) == ""), F.lit("empty line"))
         .when(~F.is_valid_utf8(text), F.lit("invalid UTF-8"))
         .when(F.try_parse_json(text).isNotNull(), F.lit("text after the JSON value"))
         .when(text.rlike(_LEADING_ZERO), F.lit("number with a leading zero"))
@@ -47,6 +46,11 @@ def rejection_reason(text: Column) -> Column:
     )
 
 
+def rejection_reason(text: Column) -> Column:
+    """Short reason why a text is not one strict JSON value (NULL when it is)."""
+    return F.when(~F.coalesce(is_strict_json(text), F.lit(False)), refusal(text))
+
+
 def get_string(doc: Column, path: str) -> Column:
     """Text at a JSON path; numbers and booleans give their JSON text."""
     return F.try_variant_get(doc, path, "string")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.jobs import inputs
-from wharf.operators.enrich import filter_by_keys
 from wharf.plans.trips import TRIP_COLUMNS
 
 EARLIEST_PLAUSIBLE_BIRTH_YEAR = 1906
@@ -70,21 +69,8 @@ def station_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows (over ``columns``) that occur more than once, with ``copies``.
-
-    Most rows are unique, so grouping on every column would shuffle every
-    whole row. Instead a 64-bit hash of each row is counted first (only the
-    hash crosses the shuffle); only rows whose hash repeats are then grouped
-    exactly, so a hash collision can add a candidate but never a result.
-    """
-    hashed = rows.select(*columns).withColumn("_h", F.xxhash64(*[F.col(c) for c in columns]))
-    repeated_hashes = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    candidates = filter_by_keys(hashed, repeated_hashes, "_h", keep=True)
-    return (
-        candidates.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    """Distinct rows (over ``columns``) that occur more than once, with ``copies``."""
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def trip_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

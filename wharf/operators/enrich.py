@@ -1,16 +1,9 @@
-"""Time-bucket enrichment: join rows to observations in the same time bucket.
+"""Joins by time bucket and by key set.
 
-The observation side (one city's weather, say) is bounded by the time span
-it covers, not by the size of the fact table, so it is normally broadcast.
-That bound is checked at run time: the right side is cached while it is
-counted (up to one row past the bound), and when it holds more than
-``max_broadcast_rows`` rows the cache is dropped and the join falls back to
-a shuffle join whose keys are salted. Salting matters because a time bucket
-is a low-cardinality key (an hour of a busy day holds a large share of all
-trips); without salt, a shuffle join would send each hour to a single task.
-
-:func:`filter_by_keys` applies the same rule to semi- and anti-joins against
-a set of keys, such as file names already loaded.
+Spark picks the physical join from the measured size of each side: a small
+side (one city's weather, the names of loaded files) is broadcast, and where
+both are large, adaptive execution splits the partitions of hot keys, such as
+the busiest hour or the largest file.
 """
 
 from __future__ import annotations
@@ -20,52 +13,13 @@ from pyspark.sql import functions as F
 
 from wharf.functions.time import truncate
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-DEFAULT_KEY_SALTS = 32
-
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting just past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def filter_by_keys(
-    rows: DataFrame,
-    keys: DataFrame,
-    key: str,
-    keep: bool = True,
-    max_broadcast_rows: int = 1_000_000,
-    salts: int = DEFAULT_KEY_SALTS,
-) -> DataFrame:
-    """Rows whose ``key`` is (``keep=True``) or is not (``keep=False``) among ``keys``.
-
-    The key set is broadcast when it has at most ``max_broadcast_rows``
-    distinct keys, so ``rows`` is not shuffled. Beyond that, ``rows`` are
-    spread over ``salts`` salt values and the key set is repeated once per
-    salt, so a hot key (one file holding a third of all lines, say) is split
-    over many tasks instead of landing in one.
-    """
-    how = "left_semi" if keep else "left_anti"
-    distinct_keys = keys.select(key).distinct()
-    if has_at_most(distinct_keys, max_broadcast_rows):
-        return rows.join(F.broadcast(distinct_keys), key, how)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)))
-    spread_keys = distinct_keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_rows.join(spread_keys, [key, "_salt"], how).drop("_salt")
+def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, keep: bool = True) -> DataFrame:
+    """Rows whose ``key`` is (``keep=True``) or is not (``keep=False``) among ``keys``."""
+    return rows.join(keys.select(key), key, "left_semi" if keep else "left_anti")
 
 
-def bucket_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_ts: str,
-    right_ts: str,
-    unit: str = "hour",
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    salt_buckets: int | None = None,
-) -> DataFrame:
+def bucket_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str, unit: str = "hour", how: str = "left") -> DataFrame:
     """Pair each left row with every right row whose timestamp falls in the
     same wall-clock ``unit`` bucket.
 
@@ -73,19 +27,7 @@ def bucket_join(
     is kept once with NULL right columns. The output has the left columns
     followed by the right columns.
     """
-    key = "_bucket"
-    left_k = left.withColumn(key, truncate(F.col(left_ts), unit))
-    right_k = right.withColumn(key, truncate(F.col(right_ts), unit))
-    out_cols = [left_k[c] for c in left.columns] + [right_k[c] for c in right.columns]
-    right_k.persist()
-    if has_at_most(right_k, max_broadcast_rows):
-        joined = left_k.join(F.broadcast(right_k), left_k[key] == right_k[key], how)
-        return joined.select(out_cols)
-    right_k.unpersist()
-    spark = left.sparkSession
-    salts = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted_left = left_k.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)))
-    spread_right = right_k.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    cond = (salted_left[key] == spread_right[key]) & (salted_left["_salt"] == spread_right["_salt"])
-    joined = salted_left.join(spread_right, cond, how)
-    return joined.select([salted_left[c] for c in left.columns] + [spread_right[c] for c in right.columns])
+    left_k = left.withColumn("_bucket", truncate(F.col(left_ts), unit))
+    right_k = right.withColumn("_bucket", truncate(F.col(right_ts), unit))
+    joined = left_k.join(right_k, left_k["_bucket"] == right_k["_bucket"], how)
+    return joined.select([left_k[c] for c in left.columns] + [right_k[c] for c in right.columns])

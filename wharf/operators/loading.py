@@ -117,7 +117,7 @@ def json_parser(document_column: str = "v", derived: dict[str, Column] | None =
             *lines.columns,
             F.col(document_column),
             *extra,
-            documents.rejection_reason(F.col("line")).alias("_reason"),
+            F.when(F.col(document_column).isNull(), documents.refusal(F.col("line"))).alias("_reason"),
         )
 
     return parse
@@ -184,20 +184,15 @@ def file_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-MAX_BROADCAST_FILES = 1_000_000
-
-
 def pending_lines(stage: DataFrame, target: Table, force: bool = False) -> DataFrame:
     """Stage lines of files not yet recorded as loaded into ``target`` (all with ``force``).
 
-    The loaded-file set is metadata, one row per file. It is broadcast when
-    it holds at most ``MAX_BROADCAST_FILES`` names, so the staged lines are
-    never shuffled for this check; a larger set falls back to a salted
-    shuffle join, so one very large file does not land in a single task.
+    The loaded-file set is metadata, one row per file, so Spark broadcasts it
+    as long as it is small.
     """
     if force or not target.loads_paths():
         return stage
-    return filter_by_keys(stage, target.loads(), "file_name", keep=False, max_broadcast_rows=MAX_BROADCAST_FILES)
+    return filter_by_keys(stage, target.loads(), "file_name", keep=False)
 
 
 @dataclass

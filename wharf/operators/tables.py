@@ -20,10 +20,11 @@ import uuid
 from dataclasses import dataclass
 from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wharf.functions.text import timestamp_or_null
 from wharf.operators.commitlog import CommitLog
 
 LOG_SCHEMA = T.StructType(
@@ -258,10 +259,28 @@ class Table:
 
     def insert_values(self, columns: list[str], rows: list[tuple]) -> str:
         """Append literal rows to the named columns (others NULL), converting
-        each value to its column's type."""
-        by_name = {f.name: f for f in self.schema.fields}
-        source = T.StructType([T.StructField(c, by_name[c].dataType) for c in columns])
-        return self.insert_columns(self.spark.createDataFrame(rows, source), columns)
+        each value to its column's type; one that does not convert fails the insert."""
+        types = {f.name: f.dataType for f in self.schema.fields}
+        texts = [tuple(None if v is None else str(v) for v in row) for row in rows]
+        given = self.spark.createDataFrame(texts, T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+        return self.insert_columns(given.select([literal(F.col(f"`{c}`"), types[c]).alias(c) for c in columns]), columns)
+
+    def name_view(self, name: str) -> None:
+        """Let SQL and stored views read the current rows as ``name``; call it again after a change."""
+        self.read().createOrReplaceTempView(name)
+
+
+def literal(text: Column, data_type: T.DataType) -> Column:
+    """A written value as ``data_type``; fractions round half away from zero in
+    integer columns, and hour 24 is midnight of the next day."""
+    if isinstance(data_type, T.IntegralType):
+        value = F.round(text.try_cast("decimal(38,10)"), 0).try_cast(data_type)
+    elif isinstance(data_type, T.TimestampNTZType):
+        value = F.coalesce(timestamp_or_null(text), text.try_cast(data_type))
+    else:
+        value = text.try_cast(data_type)
+    refused = F.raise_error(F.concat(F.lit(f"not a valid {data_type.simpleString()}: "), text)).cast(data_type)
+    return F.when(text.isNotNull() & value.isNull(), refused).otherwise(value)
 
 
 def create_table(

@@ -74,12 +74,11 @@ def duration_and_age(trips: DataFrame, reference_year: int = AGE_REFERENCE_YEAR)
 
 
 def trip_weather_view(
-    trips: DataFrame, weather: DataFrame, city_id: int = wx.FOCUS_CITY_ID, max_broadcast_rows: int | None = None
+    trips: DataFrame, weather: DataFrame, city_id: int = wx.FOCUS_CITY_ID
 ) -> DataFrame:
     """Trips left-joined to one city's flattened observations by starting hour."""
     observations = wx.flatten_city(weather, city_id)
-    kwargs = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
-    return bucket_join(trips.select(TRIP_COLUMNS), observations, "starttime", "observation_time", "hour", "left", **kwargs)
+    return bucket_join(trips.select(TRIP_COLUMNS), observations, "starttime", "observation_time", "hour", "left")
 
 
 def _age_rows(view: DataFrame, reference_year: int = AGE_REFERENCE_YEAR) -> DataFrame:
