@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from wharf.llm.exact_repeats import remove_repeats
+import numpy as np
+import pyarrow as pa
+
+from wharf.llm.exact_repeats import PARTLY, REGION_ROWS, _compare_regions, remove_repeats
 
 SCHEMA = "doc_id long, text string, part string, key string"
 
@@ -52,5 +55,12 @@ def test_matches_direct_search(spark):
         assert actual(spark, corpus(), length, part_bytes=2000) == expected(corpus(), length)
 
 
+def test_regions_differ_by_any_bit_of_their_fingerprint():
+    columns = {"doc": [1, 2], "gram": [5, 5], "region": [7, 7 + (1 << 32)]}
+    row = {"part": 0, **{name: np.array(x, np.int64).tobytes() for name, x in columns.items()}}
+    found = _compare_regions(1)(pa.Table.from_pylist([row], REGION_ROWS))
+    assert b"".join(found["found"].to_pylist()) == bytes([PARTLY, PARTLY])
+
+
 def test_empty_table(spark):
     assert actual(spark, [], 50) == []

@@ -64,7 +64,7 @@ class Regions:
         width = length - gram + 1
         if len(self.data) < length:
             self.first = self.last = self.text = np.zeros(0, np.int64)
-            self.gram, self.region = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+            self.gram, self.region = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
             return
         hasher = SpanHasher(self.data)
         grams = hasher.grams(gram)
@@ -84,7 +84,7 @@ class Regions:
         chosen = chosen[self.first]
         self.gram = grams[chosen]
         shape = (chosen - self.first) << 20 | (self.last - self.first)
-        self.region = mix(hasher.spans(self.first, self.last + length) ^ mix(shape.astype(np.uint64))).astype(np.uint32)
+        self.region = mix(hasher.spans(self.first, self.last + length) ^ mix(shape.astype(np.uint64)))
 
     def keys(self, ids: np.ndarray) -> np.ndarray:
         return region_keys(ids[self.text], self.gram, self.region)
@@ -92,7 +92,7 @@ class Regions:
 
 def region_keys(doc: np.ndarray, gram: np.ndarray, region: np.ndarray) -> np.ndarray:
     """One number that stands for a region of a document."""
-    return mix(gram ^ mix(doc.astype(np.uint64) ^ mix(region.astype(np.uint64))))
+    return mix(gram ^ mix(doc.astype(np.uint64) ^ mix(region)))
 
 
 def _home(doc: np.ndarray, parts: int) -> np.ndarray:
@@ -120,7 +120,7 @@ def _send_regions(length: int, parts: int) -> Callable:
 def _compare_regions(parts: int) -> Callable:
     def compare(table: pa.Table) -> pa.Table:
         doc, gram = unpack(table["doc"], np.int64), unpack(table["gram"], np.uint64)
-        region = unpack(table["region"], np.uint32)
+        region = unpack(table["region"], np.uint64)
         order = np.lexsort((doc, region, gram))
         doc, gram, region = doc[order], gram[order], region[order]
         new_gram = np.append(True, gram[1:] != gram[:-1])
