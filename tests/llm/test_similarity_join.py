@@ -51,6 +51,12 @@ def test_matches_all_pairs(spark, monkeypatch):
         assert {r.doc_id: (r.class_id, r.n_links, r.group_id) for r in got} == expected(rows)
 
 
+def test_blocks_without_members_on_one_side(spark, monkeypatch):
+    monkeypatch.setattr("wharf.llm.similarity_join.BLOCK_DOCS", 1)
+    got = join_similar(spark.createDataFrame(corpus(), SCHEMA)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links, r.group_id) for r in got} == expected(corpus())
+
+
 def test_null_ids_and_empty_table(spark):
     rows = [(None, "a b c d e f", None, None), (4, "A b c d e f", None, None), (None, None, None, None)]
     got = join_similar(spark.createDataFrame(rows, SCHEMA)).collect()

@@ -149,10 +149,12 @@ def _judge(n: int, threshold: float) -> Callable:
         order = np.lexsort((table["grams"].to_numpy(), table["block"].to_numpy(), table["component"].to_numpy()))
         table = table.take(pa.array(order))
         component, block = table["component"].to_numpy(), table["block"].to_numpy()
-        grams, side = table["grams"].to_numpy(), table["side"].to_numpy()
+        grams, side, across = (table[name].to_numpy() for name in ("grams", "side", "across"))
         cuts = np.flatnonzero((np.diff(component, prepend=component[0] - 1) != 0) | (np.diff(block, prepend=-1) != 0))
-        found = []
+        found = [(grams[:0], grams[:0], grams[:0])]
         for a, b in zip(cuts, [*cuts[1:], len(grams)]):
+            if across[a] and side[a:b].min() == side[a:b].max():
+                continue  # the other side has no members, and pairs within this one have their own block
             part = table.slice(a, b - a)
             texts = utf8(part["text"])
             sets = [s for run in pieces(texts, 1 << 19) for s in gram_sets(texts[run], n)]
@@ -218,9 +220,10 @@ def join_similar(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFra
         .select("*", own.alias("own"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
         .withColumn("block", F.greatest("own", other).cast("long") * F.col("blocks") + F.least("own", other))
         .withColumn("side", (F.col("own") > other).cast("int"))
+        .withColumn("across", (F.col("own") != other).cast("int"))
         .withColumn("part", F.expr(f"pmod(xxhash64(component, block), {parts}L)"))
     )
-    dealt = dealt.select("part", "component", "block", "side", "grams", "signature", "text")
+    dealt = dealt.select("part", "component", "block", "side", "across", "grams", "signature", "text")
     found = dealt.groupBy("part").applyInArrow(_judge(n, threshold), "grams long, root long, n_links long")
     found.write.parquet(f"{folder}/links")
     found = spark.read.schema("grams long, root long, n_links long").parquet(f"{folder}/links")
