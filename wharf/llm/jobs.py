@@ -17,7 +17,9 @@ from wharf.llm.pieces import decode_pieces, encode_pieces
 from wharf.llm.similarity_join import join_similar
 from wharf.llm.token_files import read_tokens, write_tokens
 from wharf.llm.toxicity import fit_toxicity, toxicity_score
+from wharf.llm.url_filter import Rule, host_and_path, judge_urls
 from wharf.llm.warc import read_archives, write_archives
+from wharf.llm.whitening import whiten
 from wharf.workspace import run_dir
 
 
@@ -123,3 +125,44 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = predict_language(F.col("text"), fit_languages(docs.where(~held_out)))
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), found.alias("found"))
     return docs.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+#: Words that name unwanted sites.
+UNWANTED_SITES = ("ads", "adult", "bets", "casino", "escort", "pills", "poker", "porn", "spam", "torrent", "viagra", "xxx")
+SITE_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be kept, by its address. Rules decide first; of the
+    others, the pages of hosts with an unwanted word in their name are listed
+    by address and blocked."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    host, path = host_and_path(F.col("url"))
+    unwanted = F.arrays_overlap(F.split(host, "[^a-z0-9]"), F.array(*map(F.lit, UNWANTED_SITES)))
+    return judge_urls(pages, pages.where(unwanted).select(F.concat(host, path)), SITE_RULES).drop("url")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on its first four whitened components, one row for each."""
+    whitened = whiten(table(spark, folder, "embeddings"), components=4)
+    return whitened.select(
+        "vec_id",
+        F.posexplode("whitened").alias("component", "whitened"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "explained",
+        "identity_error",
+    ).select(
+        "vec_id",
+        (F.col("component") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        F.col("explained")[F.col("component")].alias("explained"),
+        "identity_error",
+    )
