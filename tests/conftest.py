@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["bike_trips", "trip_landing_lines", "weather_raw", "ext_order_lines", "stage_lines", "proc_calls"]
+TABLES = ["bike_trips", "trip_landing_lines", "weather_raw", "ext_order_lines", "stage_lines", "proc_calls", "loaded_trips"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

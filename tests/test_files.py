@@ -186,3 +186,14 @@ def test_copy_files_into_reads_only_pending_files(spark, scratch):
     assert table.read().count() == 4
     copy_files_into(table, f"{scratch}/drop", TRIP_PARSER, pattern=r".*[.]csv([.]gz)?", force=True)
     assert table.read().count() == 8
+
+
+def test_path_numbers_with_leading_zeros(spark, scratch):
+    """A filter for 7 finds the files under 07/, at the start of the path too."""
+    for region in ("07", "17", "70"):
+        write(f"{scratch}/numbered/{region}/a.csv", [region])
+    fields, region = [FieldColumn("k", 1, T.LongType())], PathColumn("region", 1, 2, T.LongType())
+    source = lines_from_files(spark, f"{scratch}/numbered")
+    table = ExternalTable(spark, source, fields, [region], ["region", "k"], f"{scratch}/index")
+    table.refresh()
+    assert [tuple(r) for r in table.read(region=7).collect()] == [(7, 7)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wharf.sources.records import files_from_table
 from wharf.sources.stage import stage_from_table
 
 
@@ -40,3 +41,13 @@ def general_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def procedure_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recorded calls of the guarded-insert procedure."""
     return read_table(spark, tables_dir, "proc_calls")
+
+
+def export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported trip CSV files, each a stage row of its own."""
+    return files_from_table(read_table(spark, tables_dir, "trip_export_files"))
+
+
+def status_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station status files, each a stage row of its own."""
+    return files_from_table(read_table(spark, tables_dir, "station_status_files"))

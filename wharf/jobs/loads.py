@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wharf.jobs import inputs
 from wharf.operators.loading import copy_into, csv_parser, file_report, rejects_of
+from wharf.operators.reconcile import compare_load
 from wharf.operators.tables import Table, create_table
 from wharf.plans.trips import TRIP_COLUMNS, TRIP_SCHEMA
+from wharf.sources.records import csv_records, record_parser
 from wharf.sources.stage import list_stage
 from wharf.workspace import run_dir
 
@@ -59,6 +61,20 @@ def stage_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trip_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the exported trip files, whose quoted fields may run over several lines."""
+    table = trips_table(spark, f"{run_dir(spark, 'trip_export_load')}/trips")
+    copy_into(table, csv_records(inputs.export_files(spark, tables_dir)), record_parser(TRIP_PARSER))
+    loaded = table.read_loaded()
+    return loaded.select(loaded["_file_name"].alias("file_path"), loaded["_line_no"].alias("record_no"), *TRIP_COLUMNS)
+
+
+def trip_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, the lines that past loads missed, repeated, changed or made up."""
+    parsed = TRIP_PARSER(inputs.landing_stage(spark, tables_dir))
+    return compare_load(parsed, inputs.read_table(spark, tables_dir, "loaded_trips"), TRIP_COLUMNS)
+
+
 # Reference SQL (DuckDB). CSV fields are found with a field pattern (quoted
 # or unquoted) rather than a split, then unquoted and converted strictly.
 def _csv_fields_sql(line: str) -> str:
@@ -146,3 +162,27 @@ SELECT file_name, line_no, reason FROM (
     FROM (SELECT file_name, line_no, {_csv_fields_sql('line')} AS v FROM trip_landing_lines))
 WHERE reason IS NOT NULL
 """
+
+_SAME_TRIP = " AND ".join(f"l.{c} IS NOT DISTINCT FROM v.{c}" for c in TRIP_COLUMNS)
+
+TRIP_LOAD_RECONCILIATION_SQL = f"""
+WITH v AS (SELECT * FROM ({parsed_trip_lines_sql()}) WHERE ok),
+l AS (SELECT * FROM loaded_trips),
+found AS (
+    SELECT l.file_name, l.line_no, v.ok IS NOT NULL AS known, v.ok IS NOT NULL AND NOT ({_SAME_TRIP}) AS changed
+    FROM l LEFT JOIN v ON v.file_name = l.file_name AND v.line_no = l.line_no),
+rows_of AS (
+    SELECT file_name, count(*) AS loaded_rows, count(*) - count(DISTINCT line_no) AS repeated_rows,
+           count(*) FILTER (WHERE NOT known) AS unknown_rows, count(*) FILTER (WHERE changed) AS changed_rows
+    FROM found GROUP BY file_name),
+lines_of AS (
+    SELECT file_name, count(*) FILTER (WHERE ok) AS valid_lines,
+           count(*) FILTER (WHERE ok AND NOT EXISTS (
+               SELECT 1 FROM l WHERE l.file_name = p.file_name AND l.line_no = p.line_no)) AS missing_lines
+    FROM ({parsed_trip_lines_sql()}) p GROUP BY file_name)
+SELECT coalesce(a.file_name, b.file_name) AS file_name, coalesce(valid_lines, 0) AS valid_lines,
+       coalesce(loaded_rows, 0) AS loaded_rows, coalesce(missing_lines, 0) AS missing_lines,
+       coalesce(repeated_rows, 0) AS repeated_rows, coalesce(unknown_rows, 0) AS unknown_rows,
+       coalesce(changed_rows, 0) AS changed_rows
+FROM lines_of a FULL JOIN rows_of b ON a.file_name = b.file_name
+"""

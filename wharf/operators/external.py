@@ -18,7 +18,6 @@ Files that arrive later stay invisible until the next :meth:`refresh`.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
@@ -93,15 +92,6 @@ class PathColumn:
             return F.try_to_date(raw, self.date_format)
         return F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast(self.data_type))
 
-    def encode(self, value) -> str:
-        """The path text that holds ``value``."""
-        if isinstance(self.data_type, T.DateType):
-            if isinstance(value, str):
-                value = dt.date.fromisoformat(value)
-            python_format = self.date_format.replace("yyyy", "%Y").replace("MM", "%m").replace("dd", "%d")
-            return value.strftime(python_format)
-        return str(value)
-
 
 @dataclass
 class ExternalTable:
@@ -139,38 +129,20 @@ class ExternalTable:
             raise RuntimeError("external table has not been refreshed yet")
         return self.spark.read.parquet(self._index_path)
 
-    def partition_filter(self, **values) -> tuple[Column, str | None]:
-        """Predicate on ``file_name`` for equality on path columns, and the
-        longest literal path prefix those values determine."""
+    def partition_filter(self, **values) -> Column:
+        """Predicate on ``file_name`` for equality on path columns. It is evaluated on
+        file metadata, whatever the path looks like around those columns."""
         by_name = {c.name: c for c in self.path_columns}
         predicate = F.lit(True)
-        known: dict[int, str] = {}
         for name, value in values.items():
-            column = by_name[name]
-            predicate = predicate & (column.expr(F.col("file_name")) == F.lit(value))
-            encoded = column.encode(value)
-            for i, ch in enumerate(encoded):
-                known[column.start + i] = ch
-        prefix = ""
-        position = 1
-        while position in known:
-            prefix += known[position]
-            position += 1
-        return predicate, (prefix or None)
-
-    def _visible_lines(self, path_filter: Column | None, prefix: str | None) -> DataFrame:
-        predicate = None
-        if prefix:
-            predicate = F.col("file_name").startswith(prefix)
-        if path_filter is not None:
-            predicate = path_filter if predicate is None else predicate & path_filter
-        lines = self.source.lines(predicate)
+            predicate = predicate & (by_name[name].expr(F.col("file_name")) == F.lit(value))
+        return predicate
+
+    def _visible_lines(self, **partition_values) -> DataFrame:
+        predicate = self.partition_filter(**partition_values) if partition_values else None
         files = self.files().select("file_name")
-        if prefix:
-            files = files.where(F.col("file_name").startswith(prefix))
-        if path_filter is not None:
-            files = files.where(path_filter)
-        return filter_by_keys(lines, files, "file_name", keep=True)
+        files = files if predicate is None else files.where(predicate)
+        return filter_by_keys(self.source.lines(predicate), files, "file_name", keep=True)
 
     def typed(self, lines: DataFrame) -> DataFrame:
         """Lines turned into the table's columns (plus file_name and line_no)."""
@@ -190,16 +162,14 @@ class ExternalTable:
 
     def read(self, **partition_values) -> DataFrame:
         """The table's rows; equality filters on path columns prune files."""
-        predicate, prefix = self.partition_filter(**partition_values) if partition_values else (None, None)
-        return self.typed(self._visible_lines(predicate, prefix)).select(self.order)
+        return self.typed(self._visible_lines(**partition_values)).select(self.order)
 
     def read_with_lineage(self, **partition_values) -> DataFrame:
-        predicate, prefix = self.partition_filter(**partition_values) if partition_values else (None, None)
-        return self.typed(self._visible_lines(predicate, prefix))
+        return self.typed(self._visible_lines(**partition_values))
 
     def file_line_counts(self) -> DataFrame:
         """Each indexed file with its number of lines (0 for an empty file)."""
-        counts = self._visible_lines(None, None).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+        counts = self._visible_lines().groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
         return self.files().join(counts, "file_name", "left").select(
             "file_name", F.coalesce(F.col("n_lines"), F.lit(0)).alias("n_lines")
         )
@@ -207,7 +177,7 @@ class ExternalTable:
     def violations(self) -> DataFrame:
         """Every non-empty field that does not fit its column, and every line
         whose field count is wrong: file_name, line_no, column_name, raw_value."""
-        lines = self._visible_lines(None, None).withColumn("_values", text.csv_values(F.col("line")))
+        lines = self._visible_lines().withColumn("_values", text.csv_values(F.col("line")))
         expected = len(self.fields)
         checks = []
         for f in self.fields:

@@ -14,8 +14,11 @@ def spread(rows: DataFrame) -> DataFrame:
     file, a few unsplittable gzip files, a single row group) is redistributed
     first, by a hash of the whole row: deterministic if a task is retried,
     and unlike round-robin it needs no sort before the shuffle. Input read
-    from many splits is left as it is, so at scale this adds no shuffle.
+    from many splits is left as it is, so at scale this adds no shuffle, and so
+    is a stream.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
         return rows.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]))

@@ -191,6 +191,13 @@ class Table:
         """Current rows in declared column order."""
         return self.read_stored().select([f.name for f in self.schema.fields])
 
+    def read_loaded(self) -> DataFrame:
+        """Current rows with ``_file_name`` and ``_line_no``, where each was loaded from."""
+        paths, source = self._live("data_path"), STORED_REJECT_SCHEMA.fields
+        schema = T.StructType([*source, *self.schema.fields])
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return rows.where(F.col(REJECT_REASON).isNull()).drop("_line", REJECT_REASON)
+
     def loads_paths(self) -> list[str]:
         return self._all("loads_path")
 
