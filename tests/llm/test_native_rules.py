@@ -93,3 +93,10 @@ def test_proximity(spark):
     wanted = spark.createDataFrame([(7, ["a", "b"])], "phrase_id long, phrase array<string>")
     assert {r.key for r in find_phrases(docs, wanted).collect()} == {2}
     assert {r.key for r in find_phrases(docs, wanted, slack=1).collect()} == {1, 2}
+
+
+def test_rows_of_numbers_are_not_common_lines(spark):
+    """Made-up tables: every line is a different number, so no document repeats another's."""
+    rows = [(i, "\n".join(f"{i}{k} {k * k}" for k in range(200)), "one host") for i in range(60)]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.kept and r.n_common_words == 0 for r in judged)

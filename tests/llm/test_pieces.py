@@ -8,7 +8,7 @@ import random
 import sentencepiece
 from pyspark.sql import functions as F
 
-from wharf.llm.pieces import Transducer, decode_pieces, encode_pieces
+from wharf.llm.pieces import Transducer, decode_pieces, encode_and_check, encode_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -33,4 +33,21 @@ def test_columns(spark):
     ids = spark.createDataFrame(rows, "text string").withColumn("ids", encode_pieces(F.col("text"), model))
     for r in ids.withColumn("back", decode_pieces(F.col("ids"), model)).collect():
         assert r.back == (r.text or "").replace("▁", " ") and bool(r.ids) == bool(r.text)
+    for r in ids.withColumn("found", encode_and_check(F.col("text"), model)).collect():
+        assert r.found.ids == r.ids and r.found.spells_text
     assert ids.limit(0).collect() == []
+
+
+def test_long_runs_of_spaces():
+    library, own = sentencepiece.SentencePieceProcessor(model_file=PATH), Transducer.compile(open(PATH, "rb").read())
+    for text in (" " * 60_000 + "the", "the" + " " * 60_001, "a " * 3 + " " * 777 + "aaaa"):
+        assert own.encode(text).tolist() == library.encode(text)
+
+
+def test_frequent_words_outlive_a_full_cache():
+    own = Transducer.compile(open(PATH, "rb").read())
+    own.paths.limit, composed = 20, []
+    own.paths.compose = lambda word: composed.append(word) or own.word_ids(word)
+    for i in range(200):
+        own.encode(f"often w{i}")
+    assert composed.count("▁often") == 1 and len(own.paths) + len(own.paths.older) <= 20

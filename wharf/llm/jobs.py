@@ -13,10 +13,10 @@ from wharf.llm.exact_repeats import remove_repeats
 from wharf.llm.language import fit_languages, predict_language
 from wharf.llm.line_quality import judge_documents
 from wharf.llm.passages import remove_repeated_passages
-from wharf.llm.pieces import decode_pieces, encode_pieces
+from wharf.llm.pieces import encode_and_check
 from wharf.llm.similarity_join import join_similar
 from wharf.llm.token_files import read_tokens, write_tokens
-from wharf.llm.toxicity import fit_toxicity, toxicity_score
+from wharf.llm.toxicity import fit_toxicity, sample_labels, toxicity_score
 from wharf.llm.url_filter import Rule, host_and_path, judge_urls
 from wharf.llm.warc import read_archives, write_archives
 from wharf.llm.whitening import whiten
@@ -84,7 +84,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labels."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     held_out = fold(F.col("doc_id"), 5) == 0
-    labelled = docs.join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels.where(~held_out))), "doc_id")
     model = fit_toxicity(labelled, fit_languages(docs.where(~held_out)))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -104,13 +104,12 @@ def token_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_pieces(docs: DataFrame) -> DataFrame:
-    """Documents with their SentencePiece ids, and whether these spell the text again."""
+    """Documents with their SentencePiece ids, and whether these spell the text again.
+    Columns ``piece_ids`` and ``spells_text`` that they already have are replaced."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    docs = docs.withColumn("piece_ids", encode_pieces(F.col("text"), model))
-    spelled = decode_pieces(F.col("piece_ids"), model)
-    # The word mark itself is spelled as the space it stands for.
-    return docs.withColumn("spells_text", spelled == F.replace(F.coalesce("text", F.lit("")), F.lit("▁"), F.lit(" ")))
+    found = docs.withColumn("_pieces", encode_and_check(F.col("text"), model))
+    return found.withColumns({"piece_ids": F.col("_pieces.ids"), "spells_text": F.col("_pieces.spells_text")}).drop("_pieces")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,8 +87,10 @@ def text_measures(text: Column) -> Column:
 
 
 def line_key(line: Column) -> Column:
-    """One number for a line in lower case, without digits and outer spaces."""
-    return F.xxhash64(F.trim(F.regexp_replace(ascii_lower(line), r"[0-9\s]+", " ")))
+    """One number for a line in lower case, without digits and outer spaces. A line
+    of nothing else, such as a row of a table, keeps its digits."""
+    rest = F.trim(F.regexp_replace(ascii_lower(line), r"[0-9\s]+", " "))
+    return F.xxhash64(F.when(rest == "", F.trim(line)).otherwise(rest))
 
 
 def judge_documents(
@@ -104,8 +106,8 @@ def judge_documents(
 
     A line is common if it stands in more than ``line_documents`` documents of
     its ``host`` and in more than ``line_share`` of them. Lines are compared in
-    lower case, without digits and outer spaces; copies of one text count as one
-    document. A document is kept unless ``base_failed`` (fewer than ``min_words``
+    lower case, without digits and outer spaces, unless they are all digits; copies
+    of one text count as one document. A document is kept unless ``base_failed`` (fewer than ``min_words``
     words, or more than ``max_repeated`` of them in repeated three-word windows)
     or common lines hold more than ``max_removed`` of its words.
 

@@ -15,7 +15,9 @@ path is kept for the next time the word comes up.
 
 from __future__ import annotations
 
+import heapq
 import re
+from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -33,15 +35,24 @@ NEVER = float("inf")
 
 
 class Paths(dict):
-    """The ids of words met before, as bytes; a new word is composed when first asked for."""
+    """The ids of words met before, as bytes; a new word is composed when first asked for.
+
+    When half of ``limit`` is full, its words become the ``older`` ones. Those that
+    come up again move back, so frequent words are never composed anew.
+    """
 
     limit = 300_000
     compose = None
 
+    def __init__(self):
+        self.older: dict[str, bytes] = {}
+
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.limit:
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
             self.clear()
-        self[word] = found = self.compose(word)
+        found = self.older.get(word)
+        self[word] = found = self.compose(word) if found is None else found
         return found
 
 
@@ -55,11 +66,13 @@ class Transducer:
     spelled: list[bytes]
     bytes_: list[int]
     prefix: bool
-    begun: dict[str, bool]  # all that pieces begin with, and whether it is a piece itself
+    begun: dict[str, int]  # all that pieces begin with: the piece itself, or -1
+    names: list[str]
+    sizes: list[int]  # characters of each piece; the last is that of -1
     left: dict[str, tuple] = field(default_factory=dict)
     right: dict[str, tuple] = field(default_factory=dict)
     paths: Paths = field(default_factory=lambda: Paths())
-    costs: dict[tuple, float] = field(default_factory=dict)
+    borders: dict[int, bool] = field(default_factory=dict)  # whether one piece can follow another
 
     @classmethod
     def compile(cls, model: bytes) -> Transducer:
@@ -76,20 +89,33 @@ class Transducer:
         ]
         bytes_ = [i for i, p in enumerate(proto.pieces) if p.type == BYTE]
         ranks = {p: -proto.pieces[i].score for p, i in pieces.items()}
-        begun = {p[:k]: p[:k] in pieces for p in pieces for k in range(1, len(p) + 1)}
-        made = cls(pieces, ranks, spelled, bytes_, rules.add_dummy_prefix, begun)
+        begun = {p[:k]: pieces.get(p[:k], -1) for p in pieces for k in range(1, len(p) + 1)}
+        names = [p.piece for p in proto.pieces]
+        made = cls(pieces, ranks, spelled, bytes_, rules.add_dummy_prefix, begun, names, [*map(len, names), 1])
         made.paths.compose = made.word_ids
         return made
 
     def merge(self, text: str, below: float = NEVER) -> list[str]:
-        """Merge neighbours by rank, the leftmost of equals first, up to rank ``below``."""
-        parts = list(text)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, NEVER), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank >= below:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        """Merge neighbours by rank, the leftmost of equals first, up to rank ``below``.
+        A queue holds the merges that are open, so long runs take little more than linear time."""
+        parts: list[str | None] = list(text)
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        ranks = self.ranks.get
+        todo = [(rank, k, a + b) for k, (a, b) in enumerate(zip(text, text[1:])) if (rank := ranks(a + b, NEVER)) < below]
+        heapq.heapify(todo)
+        while todo:
+            _, at, whole = heapq.heappop(todo)
+            other = after[at]
+            if parts[at] is None or other >= len(parts) or parts[at] + parts[other] != whole:
+                continue  # one of the two was merged with another part since
+            parts[at], parts[other], after[at] = whole, None, after[other]
+            if after[at] < len(parts):
+                before[after[at]] = at
+            for left in (before[at], at):
+                right = after[left] if left >= 0 else len(parts)
+                if right < len(parts) and (rank := ranks(parts[left] + parts[right], NEVER)) < below:
+                    heapq.heappush(todo, (rank, left, parts[left] + parts[right]))
+        return [part for part in parts if part is not None]
 
     def _chain(self, piece: str) -> None:
         """Record the edge symbols of ``piece``, the last merge first."""
@@ -104,76 +130,77 @@ class Transducer:
         else:
             self.left[piece] = self.right[piece] = (piece,)
 
-    def cost(self, before: str | None, after: str) -> float:
-        """0 if the border between two pieces outlives all merges, else infinite."""
-        if len(self.costs) >= self.paths.limit:
-            self.costs.clear()
-        known = before in self.ids and after in self.ids
-        self.costs[before, after] = cost = self._cost(before, after) if known else 0
-        return cost
-
-    def _cost(self, before: str, after: str) -> float:
+    def survives(self, before: int, after: int) -> bool:
+        """Whether the border between two pieces outlives all merges: the arc then costs
+        nothing, otherwise it is infinitely long."""
+        before, after = self.names[before], self.names[after]
         self._chain(before)
         self._chain(after)
-        ends, begins, ranks = self.right[before], self.left[after], self.ranks
+        ends, begins, ranks = self.right[before], self.left[after], self.ranks.get
         i, j = len(ends) - 1, len(begins) - 1
         while True:
-            next_end = ranks[ends[i - 1]] if i else NEVER
-            next_begin = ranks[begins[j - 1]] if j else NEVER
-            across = ranks.get(ends[i] + begins[j], NEVER)
-            if across < next_end and across <= next_begin and across < NEVER:
-                return NEVER
+            next_end = ranks(ends[i - 1]) if i else NEVER
+            next_begin = ranks(begins[j - 1]) if j else NEVER
+            across = ranks(ends[i] + begins[j], NEVER)
+            if across < next_end and across <= next_begin:
+                return False
             if not i and not j:
-                return 0
+                return True
             if next_end <= next_begin:
                 i -= 1
             else:
                 j -= 1
 
-    def shortest_path(self, word: str) -> list[str]:
-        """The pieces of a word; a character that has none stands for itself."""
+    def shortest_path(self, word: str) -> list[int]:
+        """The arcs of a word: piece ids, or -1 for a character that no piece spells."""
         if word.startswith(SPACE * 2):  # runs of spaces tie in rank, so position decides
-            return self.merge(word)
-        path, at, costs, closed = [], 0, self.costs.get, set()
-        before, todo = None, [self.arcs(word, 0)]
-        while at < len(word):
-            arcs = todo[-1]
-            while arcs:
-                arc = arcs.pop()
-                if at + len(arc) in closed:
-                    continue
-                cost = costs((before, arc))
-                if cost is None:
-                    cost = self.cost(before, arc)
-                if not cost:
-                    path.append(arc)
-                    at += len(arc)
-                    todo.append(self.arcs(word, at))
+            return [self.ids.get(piece, -1) for piece in self.merge(word)]
+        path, todo, closed, at, end, before = [], [], set(), 0, len(word), -1
+        sizes, borders, begun, count = self.sizes, self.borders, self.begun.get, len(self.sizes)
+        while at < end:
+            # The pieces that begin here, the longest last, or else the character alone.
+            arcs = []
+            for to in range(at + 1, end + 1):
+                piece = begun(word[at:to])
+                if piece is None:
                     break
-            else:  # no way on from here
-                closed.add(at)
-                todo.pop()
-                at -= len(path.pop())
-            before = path[-1] if path else None
-        return path
-
-    def arcs(self, word: str, start: int) -> list[str]:
-        """The pieces that begin at ``start``, the longest last, or else the character there."""
-        found, begun = [], self.begun.get
-        for end in range(start + 1, len(word) + 1):
-            arc = word[start:end]
-            whole = begun(arc)
-            if whole is None:
+                if piece >= 0:
+                    arcs.append(piece)
+            todo.append(arcs or [-1])
+            while True:
+                if not todo[-1]:  # no way on from here
+                    closed.add(at)
+                    todo.pop()
+                    at -= sizes[path.pop()]
+                    before = path[-1] if path else -1
+                    continue
+                arc = todo[-1].pop()
+                if closed and at + sizes[arc] in closed:
+                    continue
+                if before >= 0 <= arc:
+                    pair = before * count + arc
+                    free = borders.get(pair)
+                    if free is None:
+                        if len(borders) >= self.paths.limit:
+                            borders.clear()
+                        borders[pair] = free = self.survives(before, arc)
+                    if not free:
+                        continue
+                path.append(arc)
+                at += sizes[arc]
+                before = arc
                 break
-            if whole:
-                found.append(arc)
-        return found or [word[start : start + 1]]
+        return path
 
     def word_ids(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.shortest_path(word):
-            ids += [self.ids[piece]] if piece in self.ids else [self.bytes_[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
+        path = self.shortest_path(word)
+        if -1 in path:
+            ids, at = [], 0
+            for arc in path:
+                ids += [arc] if arc >= 0 else [self.bytes_[b] for b in word[at].encode()]
+                at += self.sizes[arc]
+            path = ids
+        return array("i", path).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if text and self.prefix:
@@ -195,14 +222,33 @@ def compiled(model: bytes) -> Transducer:
     return Transducer.compile(model)
 
 
+def _id_lists(found: list[np.ndarray]) -> pa.Array:
+    bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """The piece ids of each text, an array of int; a null text has none."""
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        found = [compiled(model).encode(t.decode()) for t in utf8(column)]
-        bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+        return _id_lists([compiled(model).encode(t.decode()) for t in utf8(column)])
+
+    return encode(text)
+
+
+def encode_and_check(text: Column, model: bytes) -> Column:
+    """The piece ids of each text as ``ids``, and as ``spells_text`` whether decoding them
+    gives the text again. The word mark itself is spelled as the space it stands for."""
+
+    @F.arrow_udf("struct<ids: array<int>, spells_text: boolean>")
+    def encode(column: pa.Array) -> pa.Array:
+        transducer, found, spelled = compiled(model), [], []
+        for one in map(bytes.decode, utf8(column)):
+            ids = transducer.encode(one)
+            found.append(ids)
+            spelled.append(transducer.decode(ids.tolist()) == one.replace(SPACE, " "))
+        return pa.StructArray.from_arrays([_id_lists(found), pa.array(spelled, pa.bool_())], ["ids", "spells_text"])
 
     return encode(text)
 

@@ -129,10 +129,16 @@ SPACED = re.compile(f" [^{SPACE}]+")
 
 
 class CachedTokenizer:
-    """A tokenizer that keeps the ids of pieces of text for when they come up again."""
+    """A tokenizer that keeps the ids of pieces of text for when they come up again.
+
+    When half of ``limit`` is full, the pieces become the ``older`` ones. Those that come
+    up again move back, so frequent pieces are never encoded anew.
+    """
 
     def __init__(self, definition: str, limit: int = 400_000):
-        self.tokenizer, self.limit, self.known = Tokenizer.from_str(definition), limit, {}
+        self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
@@ -157,9 +163,12 @@ class CachedTokenizer:
         given to the tokenizer whole."""
         whole = [any(s in text for s in self.special) for text in texts]
         parts = [[text] if w else PIECES.findall(text) for text, w in zip(texts, whole)]
-        if len(self.known) >= self.limit:
-            self.known.clear()
+        if len(self.known) >= self.limit // 2:
+            self.older, self.known = self.known, {}
         new = set().union(*parts).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((x, self.older[x]) for x in again)
+        new -= again
         words = [x for x in new if SPACED.fullmatch(x)]
         self.learn(words)
         new = list(new.difference(words))
