@@ -8,7 +8,7 @@ import random
 import sentencepiece
 from pyspark.sql import functions as F
 
-from wharf.llm.pieces import Transducer, decode_pieces, encode_and_check, encode_pieces
+from wharf.llm.pieces import Transducer, add_pieces, decode_pieces, encode_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -33,8 +33,8 @@ def test_columns(spark):
     ids = spark.createDataFrame(rows, "text string").withColumn("ids", encode_pieces(F.col("text"), model))
     for r in ids.withColumn("back", decode_pieces(F.col("ids"), model)).collect():
         assert r.back == (r.text or "").replace("▁", " ") and bool(r.ids) == bool(r.text)
-    for r in ids.withColumn("found", encode_and_check(F.col("text"), model)).collect():
-        assert r.found.ids == r.ids and r.found.spells_text
+    for r in add_pieces(ids.withColumn("piece_ids", F.lit("old")), model).collect():
+        assert r.piece_ids == r.ids and r.spells_text
     assert ids.limit(0).collect() == []
 
 

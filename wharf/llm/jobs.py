@@ -13,7 +13,7 @@ from wharf.llm.exact_repeats import remove_repeats
 from wharf.llm.language import fit_languages, predict_language
 from wharf.llm.line_quality import judge_documents
 from wharf.llm.passages import remove_repeated_passages
-from wharf.llm.pieces import encode_and_check
+from wharf.llm.pieces import add_pieces
 from wharf.llm.similarity_join import join_similar
 from wharf.llm.token_files import read_tokens, write_tokens
 from wharf.llm.toxicity import fit_toxicity, sample_labels, toxicity_score
@@ -104,12 +104,9 @@ def token_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_pieces(docs: DataFrame) -> DataFrame:
-    """Documents with their SentencePiece ids, and whether these spell the text again.
-    Columns ``piece_ids`` and ``spells_text`` that they already have are replaced."""
+    """Documents with their SentencePiece ids, and whether these spell the text again."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
-        model = file.read()
-    found = docs.withColumn("_pieces", encode_and_check(F.col("text"), model))
-    return found.withColumns({"piece_ids": F.col("_pieces.ids"), "spells_text": F.col("_pieces.spells_text")}).drop("_pieces")
+        return add_pieces(docs, file.read())
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

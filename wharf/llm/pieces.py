@@ -18,13 +18,15 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from wharf.llm.hashing import utf8
@@ -32,6 +34,7 @@ from wharf.llm.hashing import utf8
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 NEVER = float("inf")
+ROWS = 200
 
 
 class Paths(dict):
@@ -237,20 +240,24 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     return encode(text)
 
 
-def encode_and_check(text: Column, model: bytes) -> Column:
-    """The piece ids of each text as ``ids``, and as ``spells_text`` whether decoding them
-    gives the text again. The word mark itself is spelled as the space it stands for."""
-
-    @F.arrow_udf("struct<ids: array<int>, spells_text: boolean>")
-    def encode(column: pa.Array) -> pa.Array:
-        transducer, found, spelled = compiled(model), [], []
-        for one in map(bytes.decode, utf8(column)):
-            ids = transducer.encode(one)
-            found.append(ids)
-            spelled.append(transducer.decode(ids.tolist()) == one.replace(SPACE, " "))
-        return pa.StructArray.from_arrays([_id_lists(found), pa.array(spelled, pa.bool_())], ["ids", "spells_text"])
-
-    return encode(text)
+def add_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with the piece ids of each text as ``piece_ids``, and as ``spells_text``
+    whether these give the text again (the word mark is spelled as the space it stands
+    for). A null text has no pieces. Columns of these names are replaced."""
+    docs = docs.drop("piece_ids", "spells_text")
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = compiled(model)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):  # so that few texts are held in several forms
+                rows = batch.slice(at, ROWS)
+                texts = [t.decode() for t in utf8(rows[text])]
+                ids = [transducer.encode(t) for t in texts]
+                spells = [transducer.decode(i.tolist()) == t.replace(SPACE, " ") for i, t in zip(ids, texts)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, _id_lists(ids), pa.array(spells, pa.bool_())], [*rows.schema.names, "piece_ids", "spells_text"])
+
+    schema = T.StructType([*docs.schema, T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("spells_text", T.BooleanType())])
+    return docs.mapInArrow(add, schema)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
