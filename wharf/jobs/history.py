@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wharf.functions.text import timestamp_or_null
 from wharf.jobs import inputs
 from wharf.operators.history import Database, HistoryTable
+from wharf.operators.retention import DatedHistory
 from wharf.plans.trips import TRIP_COLUMNS
 from wharf.workspace import run_dir
 
@@ -44,6 +45,13 @@ def trips_with_delete(
     return db, trips, op2
 
 
+def dated_trips_with_delete(spark: SparkSession, tables_dir: str) -> DatedHistory:
+    """The same timeline in a table that keeps its history by day."""
+    trips = DatedHistory(inputs.trips(spark, tables_dir).select(TRIP_COLUMNS), CREATED_AT)
+    trips.delete(F.col("starttime") > timestamp_or_null(F.lit(CUTOFF_TEXT)), DELETED_AT)
+    return trips
+
+
 def trip_delete_after_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trips table's current rows after the cutoff delete."""
     _, trips, _ = trips_with_delete(spark, tables_dir, "trip_delete_after_cutoff")
@@ -116,10 +124,10 @@ def trip_drop_undrop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_history_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current rows after a 30-day purge run at 2025-01-05."""
-    _, trips, _ = trips_with_delete(spark, tables_dir, "trip_history_purge")
-    trips.set_retention(RETENTION_DAYS, _minutes(12))
-    trips.purge(PURGE_CLOCK)
+    """Current rows after a 30-day purge run at 2025-01-05, which removes the deleted
+    rows from storage."""
+    trips = dated_trips_with_delete(spark, tables_dir)
+    trips.purge(PURGE_CLOCK, RETENTION_DAYS)
     return trips.current()
 
 
