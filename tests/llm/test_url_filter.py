@@ -9,10 +9,10 @@ from wharf.llm.url_filter import Cascade, Rule, judge_urls
 
 
 def judged(spark, urls, listed=(), rules=(), **options):
-    pages = spark.createDataFrame([(i, u, "mine") for i, u in enumerate(urls)], "page_id int, url string, rule string")
+    pages = spark.createDataFrame([(i, u, "mine", i) for i, u in enumerate(urls)], "page_id int, url string, rule string, _key int")
     listed = spark.createDataFrame([(x,) for x in listed], "address string")
     rows = judge_urls(pages, listed, rules, **options).collect()
-    return [(r.host, r.path, r.rule, r.verdict) for r in sorted(rows, key=lambda r: r.page_id)]
+    return [(r.host, r.path, r.rule, r.verdict) for r in sorted(rows, key=lambda r: r._key)]
 
 
 def test_the_longest_fitting_rule_decides(spark):

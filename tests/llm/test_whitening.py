@@ -8,7 +8,7 @@ import pytest
 from wharf.llm.jobs import whitened_embeddings
 from wharf.llm.whitening import whiten
 
-SCHEMA = "id int, embedding array<double>, n string"
+SCHEMA = "id int, embedding array<double>, n string"  # n is replaced
 
 
 def expected(vectors: np.ndarray, components: int):

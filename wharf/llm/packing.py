@@ -3,7 +3,9 @@ large rows instead of one row per hash."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -28,3 +30,18 @@ def part_count(docs: DataFrame, text: str, part_bytes: int) -> int:
     """How many parts of about ``part_bytes`` the texts fill together."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return 1 + total // part_bytes
+
+
+def tidy(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``task`` over record batches, after which its worker gives freed memory back to
+    the system. Spark keeps idle workers, beside whatever runs next."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return run

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from wharf.llm.hashing import utf8
+from wharf.llm.packing import tidy
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -257,7 +258,7 @@ def add_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*rows.columns, _id_lists(ids), pa.array(spells, pa.bool_())], [*rows.schema.names, "piece_ids", "spells_text"])
 
     schema = T.StructType([*docs.schema, T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("spells_text", T.BooleanType())])
-    return docs.mapInArrow(add, schema)
+    return docs.mapInArrow(tidy(add), schema)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:

@@ -20,3 +20,11 @@ def sized(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     text or less; larger ones are left to a shuffle join."""
     total = rows.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(rows) if total <= limit else rows
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` has it, whatever its case."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.llm.expressions import ascii_lower
-from wharf.llm.tables import stored
+from wharf.llm.tables import free_name, stored
 from wharf.workspace import run_dir
 
 HASHES = 7
@@ -101,13 +101,14 @@ class Cascade:
 
     def mark(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """``rows`` with a column ``name``: whether ``key`` is listed; false for null."""
+        filters, held = free_name(rows, "_filters"), free_name(rows, "_key")
         every = self.filters.agg(F.array_sort(F.collect_list(F.struct("level", "words"))).alias("all"))
         answer = F.lit(len(self.words) % 2 == 1)
         for level in reversed(range(len(self.words))):
-            bits = F.col("_bits")[level]["words"]
-            answer = F.when(_holds(bits, self.words[level], F.col("_key"), level), answer).otherwise(level % 2 == 1)
-        rows = rows.withColumns({"_bits": every.scalar(), "_key": key})
-        return rows.withColumn(name, F.col("_key").isNotNull() & answer).drop("_bits", "_key")
+            bits = F.col(filters)[level]["words"]
+            answer = F.when(_holds(bits, self.words[level], F.col(held), level), answer).otherwise(level % 2 == 1)
+        rows = rows.withColumns({filters: every.scalar(), held: key})
+        return rows.withColumn(name, F.col(held).isNotNull() & answer).drop(filters, held)
 
 
 def _judge(pages: DataFrame, listed: DataFrame, rules: Iterable[Rule]) -> DataFrame:

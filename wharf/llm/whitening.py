@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharf.llm.tables import stored
+from wharf.llm.tables import free_name, stored
 from wharf.workspace import run_dir
 
 PASSES = 3
@@ -102,8 +102,9 @@ def whiten(rows: DataFrame, vector: str = "embedding", components: int = 4, per_
       ``whitened`` over all different vectors and the identity
     """
     path = run_dir(rows.sparkSession, "whitening")
-    rows = rows.withColumn("_x", steps(F.col(vector), per_unit)).where("_x is not null")
-    fit = stored(rows.select(F.col("_x").alias("x")).distinct(), f"{path}/vectors")
+    in_steps = free_name(rows, "_steps")
+    rows = rows.withColumn(in_steps, steps(F.col(vector), per_unit)).where(F.col(in_steps).isNotNull())
+    fit = stored(rows.select(F.col(in_steps).alias("x")).distinct(), f"{path}/vectors")
     width = max(fit.agg(F.max(F.size("x"))).first()[0] or 0, 1)
     # Halves of each number are summed apart, so that no sum leaves a long.
     halves = _sum(fit, width, lambda x: np.stack([np.ones_like(x), x >> 32, x & 0xFFFFFFFF]).sum(axis=1))
@@ -154,13 +155,13 @@ def whiten(rows: DataFrame, vector: str = "embedding", components: int = 4, per_
             near += ((block - mean) @ scaled.T).tolist()
         return pa.StructArray.from_arrays([pa.array(far, pa.decimal128(38, 0)), pa.array(near, pa.list_(pa.float64()))], ["deviation", "whitened"])
 
-    rows = rows.withColumn("_x", project("_x"))
+    rows = rows.withColumn(in_steps, project(in_steps))
     return rows.withColumns(
         {
             "n": F.lit(n).cast("long"),
-            "deviation": F.col("_x.deviation"),
-            "whitened": F.col("_x.whitened"),
+            "deviation": F.col(in_steps)["deviation"],
+            "whitened": F.col(in_steps)["whitened"],
             "explained": F.lit(explained.tolist()).cast("array<double>"),
             "identity_error": F.lit(error),
         }
-    ).drop("_x")
+    ).drop(in_steps)
