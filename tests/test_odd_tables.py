@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tests import test_external, test_fleet_and_edits, test_history, test_loads, test_procedures_stage, test_quality, test_tasks
-from tests import test_trip_queries
+from tests import test_stations_and_demand, test_trip_queries
 from tests.compare import assert_same
 from tests.conftest import TABLES, data_dir
 
@@ -20,6 +20,7 @@ CASES = [
     *test_tasks.CASES,
     *test_quality.CASES,
     *test_fleet_and_edits.CASES,
+    *test_stations_and_demand.CASES,
 ]
 
 

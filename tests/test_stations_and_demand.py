@@ -5,18 +5,18 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from wharf.jobs import demand, loads, stations
-
-
-@pytest.mark.parametrize(
-    "job,sql",
-    [
-        (stations.station_directory, stations.STATION_DIRECTORY_SQL),
-        (loads.trip_load_reconciliation, loads.TRIP_LOAD_RECONCILIATION_SQL),
-        (demand.weather_demand_effect, demand.WEATHER_DEMAND_EFFECT_SQL),
-    ],
-    ids=lambda x: getattr(x, "__name__", ""),
-)
+from wharf.jobs import demand, inputs, loads, stations
+from wharf.plans.demand import forecast_departures
+
+
+CASES = [
+    (stations.station_directory, stations.STATION_DIRECTORY_SQL),
+    (loads.trip_load_reconciliation, loads.TRIP_LOAD_RECONCILIATION_SQL),
+    (demand.weather_demand_effect, demand.WEATHER_DEMAND_EFFECT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, duck, tables_dir, job, sql):
     assert_same(job(spark, tables_dir), duck, sql)
 
@@ -45,9 +45,6 @@ def test_forecast_against_the_daily_mean(spark, duck, tables_dir):
 
 
 def test_forecast_does_not_see_the_future(spark, tables_dir):
-    from wharf.jobs import inputs
-    from wharf.plans.demand import forecast_departures
-
     trips = inputs.trips(spark, tables_dir)
     days = demand.RECORDS_BEGIN, demand.FORECAST_BEGINS
     past = forecast_departures(trips.where("starttime < '2024-11-24'"), *days)
