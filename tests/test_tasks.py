@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same
 from wharf.jobs import tasks
 from wharf.operators.tables import create_table
 from wharf.plans import trips as tp
 from wharf.streaming.changes import follow_appends
+from wharf.streaming.interval import run_every, suspend_after
 
 CASES = [
     (tasks.task_append_duration_age, tasks.TASK_APPEND_DURATION_AGE_SQL),
@@ -72,3 +74,18 @@ def test_change_feed_passes_a_replayed_append_once(spark, scratch):
         source.append(spark.createDataFrame([(1, 30), (2, 40)], tp.AGE_SCHEMA), token="again")
     follow_appends(source, target, lambda rows: rows, f"{scratch}/ckpt3").awaitTermination()
     assert source.read().count() == target.read().count() == 2
+
+
+def test_recurring_runs_keep_their_count_over_a_restart(spark, scratch):
+    seen = []
+    for runs in (2, 3):
+        suspend_after(run_every(spark, seen.append, "1 second", f"{scratch}/every", runs), runs)
+    assert seen == [0, 1, 2]
+
+
+def test_a_failed_run_is_reported(spark, scratch):
+    def fail(number):
+        raise ValueError("made to fail")
+
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        suspend_after(run_every(spark, fail, "1 second", f"{scratch}/failing"), 1)

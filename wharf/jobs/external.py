@@ -150,6 +150,26 @@ def ext_type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def supplier_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often, and by how many days, each supplier's order lines arrive after the committed date, by ship mode.
+
+    Files are sometimes uploaded again under another name, so lines with the same text count once.
+    Lines without both dates are left out.
+    """
+    table = define_sales_table(spark, tables_dir)
+    # The digest stands for the line's text, so that the shuffle moves five short columns.
+    lines = table.lines().withColumn("digest", F.unhex(F.sha2(F.col("line").cast("binary"), 256)))
+    rows = table.typed(lines, keep=("digest",)).select("digest", "l_suppkey", "l_shipmode", "l_commitdate", "l_receiptdate").distinct()
+    days = F.date_diff("l_receiptdate", "l_commitdate")
+    late = F.when(days > 0, days)
+    report = rows.groupBy("l_suppkey", "l_shipmode").agg(
+        F.count(days).alias("lines"), F.count(late).alias("late_lines"), F.avg(late).alias("avg_days_late")
+    )
+    return report.where("lines > 0").select(
+        "l_suppkey", "l_shipmode", "lines", "late_lines", (F.col("late_lines") / F.col("lines")).alias("late_share"), "avg_days_late"
+    )
+
+
 # Reference SQL (DuckDB) for the external-table jobs.
 def _fields_sql() -> str:
     raw = """regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1)"""
@@ -186,7 +206,7 @@ _SALES_COLUMNS.update({c.name: _path_sql(c) for c in (ORDER_DATE, REGION, DIVISI
 _FULL_ORDER = INITIAL_ORDER + ["l_region", "l_division"]
 
 SALES_ROWS_SQL = f"""
-SELECT file_path, line_no, v, {', '.join(f'{_SALES_COLUMNS[n]} AS {n}' for n in _FULL_ORDER)}
+SELECT file_path, line_no, line, v, {', '.join(f'{_SALES_COLUMNS[n]} AS {n}' for n in _FULL_ORDER)}
 FROM (SELECT file_path, line_no, line, {_fields_sql()} AS v FROM ext_order_lines)
 """
 
@@ -244,3 +264,11 @@ checks AS (
 SELECT file_path, line_no, s.column_name AS column_name, s.raw_value AS raw_value
 FROM (SELECT file_path, line_no, unnest(found) AS s FROM checks)
 """
+
+SUPPLIER_DELIVERY_REPORT_SQL = f"""
+SELECT l_suppkey, l_shipmode, count(*) AS lines, count(*) FILTER (l_receiptdate > l_commitdate) AS late_lines,
+       count(*) FILTER (l_receiptdate > l_commitdate) / count(*) AS late_share,
+       avg(l_receiptdate - l_commitdate) FILTER (l_receiptdate > l_commitdate) AS avg_days_late
+FROM (SELECT DISTINCT line, l_suppkey, l_shipmode, l_commitdate, l_receiptdate FROM ({SALES_ROWS_SQL}))
+WHERE l_commitdate IS NOT NULL AND l_receiptdate IS NOT NULL GROUP BY 1, 2
+"""

@@ -13,7 +13,9 @@ never opened; for a stage over a table of lines the prefix becomes a pushed
 ``StringStartsWith`` filter on the scan.
 
 The set of files an external table sees is fixed when it is refreshed.
-Files that arrive later stay invisible until the next :meth:`refresh`.
+Files that arrive later stay invisible until the next :meth:`refresh`. A source
+that cannot change, such as a table of staged lines, needs no record of its
+files: its lines are read in one scan, without a join.
 """
 
 from __future__ import annotations
@@ -40,11 +42,13 @@ class LinesSource:
     ``lines(predicate)`` returns stage lines, applying the optional predicate
     over ``file_name`` as early as the storage allows; ``listing()`` returns
     one row per file (``file_name``) without reading file contents when the
-    storage can list them.
+    storage can list them. ``fixed`` says that both stay the same for good and
+    that every file has a line.
     """
 
     lines: Callable[[Column | None], DataFrame]
     listing: Callable[[], DataFrame]
+    fixed: bool = False
 
 
 def lines_from_table(stage: DataFrame) -> LinesSource:
@@ -52,6 +56,7 @@ def lines_from_table(stage: DataFrame) -> LinesSource:
     return LinesSource(
         lines=lambda predicate: stage if predicate is None else stage.where(predicate),
         listing=lambda: stage.select("file_name").distinct(),
+        fixed=True,
     )
 
 
@@ -118,6 +123,8 @@ class ExternalTable:
 
     def refresh(self) -> DataFrame:
         """Record the files present now; later reads see exactly these."""
+        if self.source.fixed:
+            return self.files()
         path = f"{self.index_root}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         self.source.listing().write.mode("overwrite").parquet(path)
         self._index_path = path
@@ -125,6 +132,8 @@ class ExternalTable:
 
     def files(self) -> DataFrame:
         """The file index from the last refresh: one row per file_name."""
+        if self.source.fixed:
+            return self.source.listing()
         if self._index_path is None:
             raise RuntimeError("external table has not been refreshed yet")
         return self.spark.read.parquet(self._index_path)
@@ -138,14 +147,17 @@ class ExternalTable:
             predicate = predicate & (by_name[name].expr(F.col("file_name")) == F.lit(value))
         return predicate
 
-    def _visible_lines(self, **partition_values) -> DataFrame:
+    def lines(self, **partition_values) -> DataFrame:
+        """The untyped lines of the files seen; equality filters on path columns prune files."""
         predicate = self.partition_filter(**partition_values) if partition_values else None
+        if self.source.fixed:
+            return self.source.lines(predicate)
         files = self.files().select("file_name")
         files = files if predicate is None else files.where(predicate)
         return filter_by_keys(self.source.lines(predicate), files, "file_name", keep=True)
 
-    def typed(self, lines: DataFrame) -> DataFrame:
-        """Lines turned into the table's columns (plus file_name and line_no)."""
+    def typed(self, lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+        """Lines turned into the table's columns, after the columns of ``lines`` to ``keep``."""
         values = text.csv_values(F.col("line"))
         exprs: dict[str, Column] = {}
         for f in self.fields:
@@ -156,20 +168,20 @@ class ExternalTable:
             exprs[f.name] = value.cast(f.data_type)
         for c in self.path_columns:
             exprs[c.name] = c.expr(F.col("file_name")).cast(c.data_type)
-        return lines.withColumn("_values", values).select(
-            "file_name", "line_no", *[exprs[name].alias(name) for name in self.order]
-        )
+        return lines.withColumn("_values", values).select(*keep, *[exprs[name].alias(name) for name in self.order])
 
     def read(self, **partition_values) -> DataFrame:
         """The table's rows; equality filters on path columns prune files."""
-        return self.typed(self._visible_lines(**partition_values)).select(self.order)
+        return self.typed(self.lines(**partition_values)).select(self.order)
 
     def read_with_lineage(self, **partition_values) -> DataFrame:
-        return self.typed(self._visible_lines(**partition_values))
+        return self.typed(self.lines(**partition_values))
 
     def file_line_counts(self) -> DataFrame:
         """Each indexed file with its number of lines (0 for an empty file)."""
-        counts = self._visible_lines().groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+        counts = self.lines().groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+        if self.source.fixed:
+            return counts
         return self.files().join(counts, "file_name", "left").select(
             "file_name", F.coalesce(F.col("n_lines"), F.lit(0)).alias("n_lines")
         )
@@ -177,7 +189,7 @@ class ExternalTable:
     def violations(self) -> DataFrame:
         """Every non-empty field that does not fit its column, and every line
         whose field count is wrong: file_name, line_no, column_name, raw_value."""
-        lines = self._visible_lines().withColumn("_values", text.csv_values(F.col("line")))
+        lines = self.lines().withColumn("_values", text.csv_values(F.col("line")))
         expected = len(self.fields)
         checks = []
         for f in self.fields:
