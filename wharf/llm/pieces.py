@@ -256,6 +256,8 @@ def add_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
                 ids = [transducer.encode(t) for t in texts]
                 spells = [transducer.decode(i.tolist()) == t.replace(SPACE, " ") for i, t in zip(ids, texts)]
                 yield pa.RecordBatch.from_arrays([*rows.columns, _id_lists(ids), pa.array(spells, pa.bool_())], [*rows.schema.names, "piece_ids", "spells_text"])
+            batch = rows = texts = ids = spells = None  # the next batch is read before these names are used again
+            pa.default_memory_pool().release_unused()
 
     schema = T.StructType([*docs.schema, T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("spells_text", T.BooleanType())])
     return docs.mapInArrow(tidy(add), schema)
