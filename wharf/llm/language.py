@@ -75,15 +75,20 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["lang"], pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "profile"])
 
 
-def fit_languages(docs: DataFrame, per_language: int = 400, ambiguous_below: float = 0.1) -> LanguageModel | None:
+def fit_languages(
+    docs: DataFrame, per_language: int = 400, ambiguous_below: float = 0.1, most_texts: int = 6000
+) -> LanguageModel | None:
     """Learn from the ``text`` and ``lang`` of ``docs``; None if no row has both.
 
     At most ``per_language`` texts of each language are used, those with the
-    least hash. Only their trigram frequencies reach the driver.
+    least hash, and at most ``most_texts`` of all languages, dealt evenly: the driver
+    holds a matrix of that many rows and columns (0.3 GB for 6000). Only the texts'
+    trigram frequencies reach it.
     """
     docs = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    picked = docs.select("lang", "key").withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank").distinct()
+    picked = docs.select("lang", "key").withColumn("rank", rank).where(F.col("rank") <= per_language)
+    picked = picked.groupBy("lang", "key").agg(F.min("rank").alias("rank")).orderBy("rank", "lang").limit(most_texts).drop("rank")
     rows = docs.join(F.broadcast(picked), ["lang", "key"]).dropDuplicates(["lang", "key"]).select("lang", "text")
     rows = sorted(rows.mapInArrow(_profiles, "lang string, profile binary").collect())
     if not rows:
