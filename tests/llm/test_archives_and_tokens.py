@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -9,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from wharf.llm import warc
@@ -49,6 +51,38 @@ def test_damaged_records_are_refused():
     assert list(warc.frames(warc.archive([good]) + warc.EMPTY_FRAME.encode())) == [good]
 
 
+def test_archives_of_other_tools(spark, tmp_path):
+    """A made-up archive with a compressed dictionary and frames of unknown size."""
+    body = b"<p>some page</p>" * 20
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+    def made(kind: str, block: bytes, **fields: str) -> bytes:
+        lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", *(f"{k.replace('_', '-')}: {v}" for k, v in fields.items())]
+        return "\r\n".join(["WARC/1.0", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+
+    http = {"Content_Type": "application/http; msgtype=response", "WARC_Target_URI": "http://a.example/"}
+    records = [
+        made("warcinfo", b"software: made up", Content_Type="application/warc-fields"),
+        made("request", b"GET / HTTP/1.1\r\n\r\n", **http),
+        made("response", b"HTTP/1.1 200 OK\r\nServer: \xe9\r\n\r\n" + body, WARC_Payload_Digest=f"sha1:{sha1}", **http),
+        made("revisit", b"HTTP/1.1 200 OK\r\n\r\n", WARC_Payload_Digest=f"sha1:{sha1}", WARC_Refers_To="<urn:uuid:response>", **http),
+    ]
+    dictionary = zstandard.train_dictionary(2000, [b"%d some page WARC/1.0 %d" % (i, i * i) * 9 for i in range(300)])
+    lead = zstandard.compress(dictionary.as_bytes())
+    data = warc.DICTIONARY.to_bytes(4, "little") + len(lead).to_bytes(4, "little") + lead
+    for record in records:
+        writer = zstandard.ZstdCompressor(dict_data=dictionary).compressobj()
+        data += writer.compress(record) + writer.flush()
+    (tmp_path / "other.warc.zst").write_bytes(data)
+    got = {r.record_type: r for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert list(map(len, (got["warcinfo"].payload, got["request"].payload, got["response"].payload))) == [17, 0, len(body)]
+    assert got["response"].payload_digest == hashlib.sha256(body).hexdigest() and got["response"].record_id == "<urn:uuid:response>"
+    assert got["revisit"].payload is None and got["revisit"].payload_digest == f"sha1:{sha1}"
+    assert {(r.page_id, r.refers_to) for r in got.values()} == {(None, None)}
+    with pytest.raises(ValueError):
+        warc.parse(records[2].replace(b"some", b"same"))
+
+
 def test_coding_round_trip():
     rng = np.random.default_rng(0)
     for ids in (np.zeros(0, int), np.array([7]), np.full(5000, 3), rng.zipf(1.2, 600_000) % 60_000, np.arange(50_000)):

@@ -13,6 +13,6 @@ def write_files(contents: DataFrame, path: str, end: str = "\n") -> None:
     contents.select(value).write.option("maxRecordsPerFile", 1).option("lineSep", end).text(path)
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path`` and ``content`` of each file."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
+def read_files(spark: SparkSession, path: str, names: str = "part-*") -> DataFrame:
+    """``path`` and ``content`` of each file whose name has the form ``names``."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", names).load(path).select("path", "content")

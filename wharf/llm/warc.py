@@ -4,10 +4,14 @@ Each archive begins with a skippable frame that holds its dictionary, followed
 by one compressed frame for each record, so a reader can decode any record
 alone. A payload that was archived before is not stored again: its record is a
 revisit that names the first one.
+
+The reader also takes archives of other tools: any type of record, digests in
+hex or base 32, frames that don't say their size and compressed dictionaries.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections.abc import Iterator
 
@@ -20,6 +24,7 @@ from wharf.llm.files import read_files, write_files
 
 DICTIONARY = 0x184D2A5D
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
+FRAME = b"\x28\xb5\x2f\xfd"
 EMPTY_FRAME = "\x50\x2a\x4d\x18\0\0\0\0"  # a skippable frame without content may end an archive
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVE_BYTES = 16 << 20
@@ -73,42 +78,76 @@ def frame_end(data: bytes, start: int) -> int:
 
 def frames(data: bytes) -> Iterator[bytes]:
     """The decompressed content of each frame of an archive."""
-    at, decompress = 0, zstandard.ZstdDecompressor().decompress
+    at, reader = 0, zstandard.ZstdDecompressor()
     while at < len(data):
         magic, size = (int.from_bytes(data[at + k : at + k + 4], "little") for k in (0, 4))
         if magic in SKIPPABLE:
             if magic == DICTIONARY and at == 0:
-                dictionary = zstandard.ZstdCompressionDict(data[8 : 8 + size])
-                decompress = zstandard.ZstdDecompressor(dict_data=dictionary).decompress
+                content = data[8 : 8 + size]
+                if content.startswith(FRAME):
+                    content = reader.decompressobj().decompress(content)
+                reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
             at += 8 + size
         else:
             end = frame_end(data, at)
-            yield decompress(data[at:end])
+            yield reader.decompressobj().decompress(data[at:end])
             at = end
 
 
 def _fields(head: bytes) -> tuple[str, dict[str, str]]:
-    first, *rest = head.decode().split("\r\n")
+    first, *rest = head.decode("utf-8", "replace").split("\r\n")
     return first, {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in rest)}
 
 
+def has_digest(data: bytes, said: str) -> bool:
+    """Whether ``data`` has the digest that a header names, such as ``sha1:`` and its
+    value in hex or base 32. Digests of unknown algorithms are not checked."""
+    name, _, value = said.partition(":")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(name, data).digest()
+    return value.lower() == found.hex() or value.rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
+def _page(name: str) -> int | None:
+    """The page that a record id names, if it is one of ours."""
+    number = name.strip("<>").removeprefix("urn:page:")
+    return int(number) if number.removeprefix("-").isdecimal() else None
+
+
 def parse(data: bytes) -> dict:
-    """A record's fields; raises ValueError if a header or a length is wrong."""
+    """A record's fields; raises ValueError if a header, a length or a digest is wrong.
+
+    The payload is what follows the HTTP headers, or the whole block if there are none.
+    It is kept as it was sent, and a payload sent in chunks or cut short is only checked
+    against the length and the digest of its block.
+    """
     head, parted, rest = data.partition(b"\r\n\r\n")
     version, fields = _fields(head)
-    kind, length = fields.get("warc-type"), int(fields.get("content-length", -1))
-    if not parted or not version.startswith("WARC/1.") or kind not in ("response", "revisit"):
-        raise ValueError(f"not a WARC response or revisit: {head[:80]!r}")
-    if len(rest) != length + 4 or not rest.endswith(b"\r\n\r\n"):
+    kind, length = fields.get("warc-type"), fields.get("content-length", "")
+    if not parted or not version.startswith("WARC/1.") or not kind or not length.isdecimal():
+        raise ValueError(f"not a WARC record: {head[:80]!r}")
+    if len(rest) != int(length) + 4 or not rest.endswith(b"\r\n\r\n"):
         raise ValueError(f"record of {len(rest) - 4} bytes says it has {length}")
-    http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-    size, digest = int(_fields(http)[1]["content-length"]), fields["warc-payload-digest"].removeprefix("sha256:")
-    if kind == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"payload of {fields['warc-record-id']} does not match its length or digest")
-    number = lambda name: None if (value := fields.get(name, "None").strip("<>").removeprefix("urn:page:")) == "None" else int(value)
+    name, block, http = fields.get("warc-record-id", ""), rest[:-4], {}
+    payload, said = block, fields.get("warc-payload-digest", "")
+    if fields.get("content-type", "").startswith("application/http"):
+        top, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(top)[1]
+    size = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
+    if kind == "revisit":
+        payload, digest = None, said.removeprefix("sha256:")
+    else:
+        digest = hashlib.sha256(payload).hexdigest()
+        whole = "transfer-encoding" not in http and "warc-truncated" not in fields
+        if whole and (size not in (None, len(payload)) or said != f"sha256:{digest}" and not has_digest(payload, said)):
+            raise ValueError(f"payload of {name} does not match its length or digest")
+        size = len(payload)
+    if not has_digest(block, fields.get("warc-block-digest", "")):
+        raise ValueError(f"block of {name} does not match its digest")
     return {
-        "page_id": number("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": kind, "refers_to": number("warc-refers-to"),
-        "payload_bytes": size, "payload_digest": digest, "payload": payload if kind == "response" else None,
+        "page_id": _page(name), "url": fields.get("warc-target-uri"), "record_type": kind, "refers_to": _page(fields.get("warc-refers-to", "")),
+        "payload_bytes": size, "payload_digest": digest, "payload": payload, "record_id": name,
     }
 
 
@@ -125,7 +164,7 @@ def _archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"value": [archive(held)]})
 
 
-RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, record_id string"
 RECORD_ROWS = pa.schema(
     [(c.split()[0], {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[c.split()[1]]) for c in RECORD.split(", ")]
 )
@@ -162,6 +201,11 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives under ``path``; ``payload`` is null
-    for revisits. Raises if a record's headers, lengths or digest are wrong."""
-    return read_files(spark, path).mapInArrow(_records, RECORD)
+    """One row per record of the archives under ``path``. Raises if a record's headers,
+    lengths or digests are wrong.
+
+    ``payload_digest`` is the payload's SHA-256 in hex. Revisits have a null ``payload``
+    and the size and digest that their headers name. ``page_id`` and ``refers_to`` are
+    null for records that :func:`write_archives` did not make; ``record_id`` names these.
+    """
+    return read_files(spark, path, "*").mapInArrow(_records, RECORD)
