@@ -32,6 +32,14 @@ def part_count(docs: DataFrame, text: str, part_bytes: int) -> int:
     return 1 + total // part_bytes
 
 
+def give_back() -> None:
+    """Return freed memory to the system; Python workers keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def tidy(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
     """``task`` over record batches, after which its worker gives freed memory back to
     the system. Spark keeps idle workers, beside whatever runs next."""
@@ -39,9 +47,6 @@ def tidy(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -
     @wraps(task)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-        if trim:
-            trim(0)
+        give_back()
 
     return run

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from wharf.llm.hashing import utf8
-from wharf.llm.packing import tidy
+from wharf.llm.packing import give_back, tidy
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -257,7 +257,7 @@ def add_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
                 spells = [transducer.decode(i.tolist()) == t.replace(SPACE, " ") for i, t in zip(ids, texts)]
                 yield pa.RecordBatch.from_arrays([*rows.columns, _id_lists(ids), pa.array(spells, pa.bool_())], [*rows.schema.names, "piece_ids", "spells_text"])
             batch = rows = texts = ids = spells = None  # the next batch is read before these names are used again
-            pa.default_memory_pool().release_unused()
+            give_back()
 
     schema = T.StructType([*docs.schema, T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("spells_text", T.BooleanType())])
     return docs.mapInArrow(tidy(add), schema)
