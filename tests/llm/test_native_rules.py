@@ -95,6 +95,30 @@ def test_proximity(spark):
     assert {r.key for r in find_phrases(docs, wanted, slack=1).collect()} == {1, 2}
 
 
+def test_items_found_by_proximity(spark):
+    """Made-up items, planted with words added, left out and swapped."""
+    rng, slack = random.Random(5), 2
+    items = [(k, [f"w{rng.randrange(30)}" for _ in range(5)]) for k in range(15)]
+    docs = [(900, None), (901, "w1")]
+    for i in range(80):
+        words = list(rng.choice(items)[1])
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[words[at], "new"], [], ["other"], [words[at]] * 2])
+        docs.append((i, " ".join([f"w{rng.randrange(30)}" for _ in range(rng.randint(0, 6))] + words)))
+
+    def near(text: str | None) -> list[str]:
+        words = (text or "").split()
+        stands = lambda start, item: all(w in words[max(0, start + k - slack) : start + k + slack + 1] for k, w in enumerate(item))
+        return sorted(str(i) for i, item in items if any(stands(start, item) for start in range(len(words) + slack)))
+
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(x)) for i, x in items], "item_id long, text string")
+    got = {r.doc_id: r for r in contamination(*tables, slack=slack).collect()}
+    assert {i: r.near_items for i, r in got.items()} == {i: near(text) for i, text in docs}
+    assert any(len(r.near_items) > len(r["items"]) for r in got.values())
+    assert all(set(r["items"]) <= set(r.near_items) for r in got.values())
+
+
 def test_rows_of_numbers_are_not_common_lines(spark):
     """Made-up tables: every line is a different number, so no document repeats another's."""
     rows = [(i, "\n".join(f"{i}{k} {k * k}" for k in range(200)), "one host") for i in range(60)]

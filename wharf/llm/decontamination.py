@@ -60,7 +60,22 @@ def find_phrases(docs: DataFrame, wanted: DataFrame, rarest: int = 2, slack: int
     return places.where("found = shiftleft(1L, needed) - 1").select("key", "phrase_id", "start")
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def near_phrases(words: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
+    """``held``, the key of a text, and ``near_items``: the items with a phrase of which
+    every word stands in the text at most ``slack`` words from its place."""
+    places = find_phrases(words, wanted, slack=slack).join(sized(wanted), "phrase_id").join(words, "key")
+
+    def stands(offset: Column) -> Column:
+        first = F.greatest(F.col("start") + offset - slack, F.lit(0))
+        reach = F.slice("words", (first + 1).cast("int"), (F.col("start") + offset + slack - first + 1).cast("int"))
+        return F.array_contains(reach, F.col("phrase")[offset])
+
+    places = places.where(F.forall(F.sequence(F.lit(0), F.size("phrase") - 1), stands))
+    found = places.select(F.col("key").alias("held"), F.explode("items").alias("item"))
+    return found.groupBy("held").agg(F.array_sort(F.collect_set("item")).alias("near_items"))
+
+
+def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
     """Which documents hold which benchmark items, and how much of their text.
 
     A word is hit if it lies in any occurrence of ``window`` consecutive words
@@ -72,6 +87,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     (start and end of hit words, one for each occurrence), and ``text_key``, the
     xxhash64 of the text, which tells apart rows with equal ids. A null text has no
     words; items without an id or words are never found.
+
+    With a ``slack``, ``near_items`` also names the items found by proximity: every
+    word of a window stands at most that many words from its place.
     """
     folder = run_dir(docs.sparkSession, "contamination")
     docs = docs.select("text", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"))
@@ -94,6 +112,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     )
     found = found.select("held", F.array_sort(F.array_distinct(F.flatten(F.col("found.items")))).alias("items"), F.array_sort(spans).alias("spans"))
     counted = words.select("key", F.size("words").cast("long").alias("n_words")).join(found, F.col("key") == F.col("held"), "left")
+    near = []
+    if slack:
+        close = near_phrases(words, wanted, slack).withColumnRenamed("held", "close")
+        counted = counted.join(close, F.col("key") == F.col("close"), "left")
+        near = [F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items")]
     return counted.select(
         "key.doc_id",
         "n_words",
@@ -101,4 +124,5 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"),
         F.col("key.text").alias("text_key"),
+        *near,
     )
