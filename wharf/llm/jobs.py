@@ -49,8 +49,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document stands in benchmark items, and in which."""
-    found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    """How much of each document stands in benchmark items, in which, and which items
+    it nearly holds: each word at most one word from its place."""
+    found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), slack=1)
     return found.select(
         "doc_id",
         "n_words",
@@ -58,6 +59,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "near_items",
     )
 
 
