@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from wharf.llm.exact_repeats import PARTLY, REGION_ROWS, _compare_regions, remove_repeats
+from wharf.llm.exact_repeats import PARTLY, REGION_ROWS, Regions, _compare_regions, remove_repeats
 
 SCHEMA = "doc_id long, text string, part string, key string"
 
@@ -58,9 +58,27 @@ def test_matches_direct_search(spark):
 def test_regions_differ_by_any_bit_of_their_fingerprint():
     columns = {"doc": [1, 2], "gram": [5, 5], "region": [7, 7 + (1 << 32)]}
     row = {"part": 0, **{name: np.array(x, np.int64).tobytes() for name, x in columns.items()}}
+    row |= {name: np.array([3, 3], np.uint32).tobytes() for name in ("before", "after")}
     found = _compare_regions(1)(pa.Table.from_pylist([row], REGION_ROWS))
     assert b"".join(found["found"].to_pylist()) == bytes([PARTLY, PARTLY])
 
 
+def test_a_shared_gram_alone_is_no_edge():
+    """Made-up texts that share 20 bytes, then 60: only the second pair can share a string of 50."""
+    rng = random.Random(5)
+    noise = ["".join(rng.choices("abcdefghij", k=80)) for _ in range(5)]
+
+    def compared(shared: str) -> int:
+        rows = []
+        for doc in (1, 2):
+            found = Regions([(noise[doc] + shared + noise[doc + 2]).encode()], 50)
+            columns = {name: getattr(found, name) for name in ("gram", "region", "before", "after")}
+            rows.append({"part": 0, "doc": np.full(len(found.gram), doc).tobytes(), **{k: x.tobytes() for k, x in columns.items()}})
+        told = _compare_regions(1)(pa.Table.from_pylist(rows, REGION_ROWS))
+        return len(b"".join(told["found"].to_pylist()))
+
+    assert [compared(noise[0][:size]) > 0 for size in (20, 60)] == [False, True]
+
+
 def test_empty_table(spark):
     assert actual(spark, [], 50) == []
