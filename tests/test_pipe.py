@@ -7,6 +7,8 @@ import gzip
 import os
 
 from wharf.jobs.loads import TRIP_PARSER, trips_table
+from wharf.operators.tables import create_table
+from wharf.streaming.departures import DEPARTURES_SCHEMA, count_departures, departures
 from wharf.streaming.pipe import Pipe
 
 # Made-up trip lines for the test.
@@ -47,3 +49,15 @@ def test_pipe_catch_up_quarantine_status_and_continuous_run(spark, scratch):
         query.stop()
     assert target.read().count() == 5
     assert {r.status for r in pipe.status().collect()} == {"LOADED"}
+
+
+def test_many_small_files_are_counted_in_one_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i in range(120):
+        land(f"{landing}/2024-11-05/{i}.csv", [GOOD.replace("300", str(300 + i % 60), 1)])
+    pipe = Pipe(spark, landing, trips_table(spark, f"{scratch}/pipe_table"), TRIP_PARSER, f"{scratch}/checkpoint")
+    table = create_table(spark, f"{scratch}/departures", DEPARTURES_SCHEMA)
+    query = count_departures(pipe.stream(), TRIP_PARSER, table, f"{scratch}/departures_checkpoint")
+    query.awaitTermination()
+    assert [r.departures for r in departures(table).collect()] == [60]
+    assert [r.kind for r in table.log()] == ["create", "append"]

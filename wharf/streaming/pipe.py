@@ -13,8 +13,10 @@ loaded files) so that each trigger lists fewer files.
 
 Exactly once: the batch's commit to the target carries a token made from the
 checkpoint and batch id, and files already recorded as loaded are skipped,
-so a micro-batch replayed after a failure adds nothing twice. Batch size is
-bounded with ``max_files_per_trigger``, which also bounds what is cached.
+so a micro-batch replayed after a failure adds nothing twice. A micro-batch
+takes up to ``max_bytes_per_trigger`` of files as they are stored, which also
+bounds what is cached; many small files then need no more batches than a few
+large ones. ``max_files_per_trigger`` bounds it by their number instead.
 """
 
 from __future__ import annotations
@@ -39,8 +41,9 @@ class Pipe:
     target: Table
     parser: Parser
     checkpoint: str
-    max_files_per_trigger: int | None = 100
+    max_files_per_trigger: int | None = None
     source_options: dict | None = None
+    max_bytes_per_trigger: int = 256 << 20
 
     def stream(self) -> DataFrame:
         """The streaming scan: one row per line with its file columns."""
@@ -49,6 +52,8 @@ class Pipe:
             reader = reader.option(key, value)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        elif not {"maxfilespertrigger", "maxbytespertrigger"} & {key.lower() for key in self.source_options or {}}:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_trigger)
         return scan_columns(reader.load(self.landing_root), qualified_root(self.spark, self.landing_root))
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
