@@ -51,6 +51,16 @@ def test_pipe_catch_up_quarantine_status_and_continuous_run(spark, scratch):
     assert {r.status for r in pipe.status().collect()} == {"LOADED"}
 
 
+def test_many_small_files_are_one_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i in range(120):
+        land(f"{landing}/2024-11-05/{i}.csv", [GOOD])
+    target = trips_table(spark, f"{scratch}/pipe_table")
+    Pipe(spark, landing, target, TRIP_PARSER, f"{scratch}/checkpoint").refresh()
+    assert target.read().count() == 120
+    assert len(target.loads_paths()) == 1
+
+
 def test_many_small_files_are_counted_in_one_batch(spark, scratch):
     landing = f"{scratch}/landing"
     for i in range(120):
